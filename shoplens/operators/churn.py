@@ -171,8 +171,11 @@ def with_region_code(labelled: DataFrame, codes: DataFrame, max_broadcast_rows:
     return labelled.join(small, cond, "left").drop("_code_region")
 
 
-def feature_matrix(labelled: DataFrame) -> DataFrame:
-    """Eligible buyers with the seven model features as doubles and a double label."""
+def feature_matrix(labelled: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Eligible buyers with the seven model features as doubles and a double label.
+
+    ``carry`` names extra input columns to keep (such as a split flag).
+    """
     coded = with_region_code(labelled, region_codes(labelled))
     cols = {
         "frequency": F.col("frequency"),
@@ -186,6 +189,7 @@ def feature_matrix(labelled: DataFrame) -> DataFrame:
     return coded.select(
         "customer_id",
         "churned",
+        *carry,
         *[cols[name].cast("double").alias(name) for name in FEATURES],
         F.col("churned").cast("double").alias("label"),
     )

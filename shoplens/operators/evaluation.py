@@ -204,12 +204,15 @@ def thin_curve(points: DataFrame, group: str = "model_run", k: int = ROC_DISPLAY
         .cast("int")
         .alias("position"),
     ).distinct()
+    wanted = wanted.select(F.col(group).alias("_w_group"), "position")
     kept = points.join(
-        wanted, (points[group] == wanted[group]) & (points["point_index"] == wanted["position"]), "inner"
+        wanted,
+        (F.col(group) == F.col("_w_group")) & (F.col("point_index") == F.col("position")),
+        "inner",
     )
     return kept.select(
-        points[group],
-        wanted["position"],
-        round_half_even(points["fpr"], dp).alias("fpr"),
-        round_half_even(points["tpr"], dp).alias("tpr"),
+        group,
+        "position",
+        round_half_even(F.col("fpr"), dp).alias("fpr"),
+        round_half_even(F.col("tpr"), dp).alias("tpr"),
     )

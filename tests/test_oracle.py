@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from shoplens.plans import cohorts, sales, segments
+from shoplens.plans import churn, cohorts, evaluation, sales, segments
 
 CASES = [
     ("line_revenue", sales.line_revenue, sales.LINE_REVENUE_SQL),
@@ -51,3 +51,46 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_at_small_scale(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+CHURN_CASES = [
+    ("customer_features", churn.customer_features, churn.CUSTOMER_FEATURES_SQL),
+    ("churn_labels", churn.churn_labels, churn.CHURN_LABELS_SQL),
+    ("churn_summary", churn.churn_summary, churn.CHURN_SUMMARY_SQL),
+    ("region_encoding", churn.region_encoding, churn.REGION_ENCODING_SQL),
+    ("feature_vectors", churn.feature_vectors, churn.FEATURE_VECTORS_SQL),
+    ("stratified_split", churn.stratified_split, churn.STRATIFIED_SPLIT_SQL),
+    ("class_weights", churn.class_weights, churn.CLASS_WEIGHTS_SQL),
+    ("churn_labels_forward", churn.churn_labels_forward, churn.CHURN_LABELS_FORWARD_SQL),
+    ("churn_rate_by_region", churn.churn_rate_by_region, churn.CHURN_RATE_BY_REGION_SQL),
+    ("churn_rate_by_segment", churn.churn_rate_by_segment, churn.CHURN_RATE_BY_SEGMENT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CHURN_CASES, ids=[c[0] for c in CHURN_CASES])
+def test_churn_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", CHURN_CASES, ids=[c[0] for c in CHURN_CASES])
+def test_churn_matches_sql_at_small_scale(spark, sf001, name, job, sql):
+    assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+EVAL_CASES = [
+    ("classification_metrics", evaluation.classification_metrics, evaluation.CLASSIFICATION_METRICS_SQL),
+    ("confusion_matrix", evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
+    ("roc_auc", evaluation.roc_auc, evaluation.ROC_AUC_SQL),
+    ("roc_curve", evaluation.roc_curve, evaluation.ROC_CURVE_SQL),
+    ("roc_curve_thinned", evaluation.roc_curve_thinned, evaluation.ROC_CURVE_THINNED_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", EVAL_CASES, ids=[c[0] for c in EVAL_CASES])
+def test_evaluation_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", EVAL_CASES, ids=[c[0] for c in EVAL_CASES])
+def test_evaluation_matches_sql_at_small_scale(spark, sf001, name, job, sql):
+    assert_same_rows(job(spark, sf001), sf001, sql)
