@@ -22,7 +22,7 @@ def compact_amount(v: Column) -> Column:
     dec = v.cast("decimal(38,0)")
     expr = None
     for threshold, dp, unit in COMPACT_UNITS:
-        text = F.format_string(f"%.{dp}f", F.round(dec / F.lit(threshold), dp))
+        text = F.round(dec / F.lit(threshold), dp).cast(f"decimal(38,{dp})").cast("string")
         label = F.concat(F.lit(CURRENCY_SIGN), text, F.lit(unit))
         cond = dec >= F.lit(threshold)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
