@@ -33,8 +33,13 @@ from shoplens.operators.orders import orders_of_buyers
 
 
 def listed_shoppers(shoppers: DataFrame) -> DataFrame:
-    """One row per customer_id; repeated rows of a shopper are identical copies."""
-    return shoppers.dropDuplicates(["customer_id"])
+    """One row per customer_id.
+
+    Repeated rows of a shopper are identical copies, so a plain ``distinct``
+    keeps one of each; grouping on every column keeps the aggregation
+    hash-based (no string buffers).
+    """
+    return shoppers.distinct()
 
 
 def cohort_index(lines: DataFrame, listed: DataFrame) -> DataFrame:

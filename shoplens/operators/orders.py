@@ -32,36 +32,48 @@ def with_line_revenue(lines: DataFrame, out: str = "line_revenue") -> DataFrame:
     return lines.withColumn(out, F.round(exact, 2).cast("decimal(18,2)"))
 
 
+def _order_header() -> list[Column]:
+    """Buyer and date of an order: shared by its lines, taken as the smallest.
+
+    The buyer is the smallest of the order's distinct buyers (normally one),
+    kept in a small per-order set: a string ``min`` would force a sort-based
+    aggregate, a set keeps it hash-based.
+    """
+    return [
+        F.array_min(F.collect_set("customer_id")).alias("customer_id"),
+        F.min("order_date").alias("order_date"),
+    ]
+
+
 def order_rollup(lines: DataFrame) -> DataFrame:
     """One row per order: buyer, date, smallest non-null region, value, line count.
 
-    Buyer and date are shared by all lines of an order, so ``min`` picks
-    them deterministically.  The group key is the order id, which spreads
-    evenly, and the aggregate is combined map-side before the shuffle.
+    The group key is the order id, which spreads evenly, and every
+    aggregate is combined map-side before the shuffle.  The region is the
+    smallest of the order's few distinct non-null line regions.
     """
     return lines.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("order_date").alias("order_date"),
-        F.min("region").alias("region"),
+        *_order_header(),
+        F.array_min(F.collect_set("region")).alias("region"),
         money_sum("revenue").alias("order_value"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
 
 def order_baskets(lines: DataFrame) -> DataFrame:
-    """One row per order: value, distinct categories and mean line discount."""
+    """One row per order: value, distinct categories and mean line discount.
+
+    The distinct categories of one order are at most the number of
+    categories, so a set per order stays small.
+    """
     return lines.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("order_date").alias("order_date"),
+        *_order_header(),
         money_sum("revenue").alias("order_value"),
-        F.count_distinct("category").alias("n_categories"),
+        F.size(F.collect_set("category")).cast("long").alias("n_categories"),
         F.avg(F.col("discount_pct").cast("double")).alias("avg_discount"),
     )
 
 
 def orders_of_buyers(lines: DataFrame) -> DataFrame:
-    """Distinct (order_id, customer_id, order_date) without summing money."""
-    return lines.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("order_date").alias("order_date"),
-    )
+    """One row per order with its buyer and date, without summing money."""
+    return lines.groupBy("order_id").agg(*_order_header())

@@ -9,7 +9,6 @@ compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.operators import orders as ops_orders
 from shoplens.operators import sales as ops_sales
@@ -139,9 +138,7 @@ WHERE region IS NOT NULL GROUP BY region ORDER BY revenue DESC, region
 
 def region_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per order region (smallest non-null line region), largest first."""
-    lines = tables.order_lines(spark, data_dir)
-    orders = lines.groupBy("order_id").agg(F.min("region").alias("region"))
-    return ops_sales.region_orders(orders)
+    return ops_sales.region_orders(ops_orders.order_rollup(tables.order_lines(spark, data_dir)))
 
 
 REGION_ORDERS_SQL = """
