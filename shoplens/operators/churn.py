@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.orders import SUM_MONEY, order_baskets, snapshot_date
 from shoplens.operators.ranking import prefix_sums
+from shoplens.sources.workspace import materialize
 
 FEATURES = [
     "frequency",
@@ -224,6 +225,9 @@ def stratified_split(
     seed.  Positions come from ``prefix_sums``, so even a class holding most
     rows is never ranked in one task.
     """
+    # Counting the classes and ranking within them both read the eligible
+    # buyers; fix them once instead of recomputing them from the lines.
+    labelled = materialize(labelled)
     counts = {int(r[0]): int(r[1]) for r in labelled.groupBy(label).count().collect()}
     quotas = split_quotas(counts, test_fraction)
     hashed = labelled.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))

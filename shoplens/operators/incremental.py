@@ -54,6 +54,7 @@ def build_base(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def upsert(base: DataFrame, seen: DataFrame, new_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge ``new_lines`` into the stored base; returns the new (base, seen orders)."""
-    fresh = seen_orders(new_lines).join(seen.select("order_id"), "order_id", "left_anti")
+    # Frequency counts distinct orders per buyer, so "seen" is per (order, buyer).
+    fresh = seen_orders(new_lines).join(seen, ["order_id", "customer_id"], "left_anti")
     merged = combine_buyer_rows(base.unionByName(buyer_deltas(new_lines, fresh)))
     return merged, seen.unionByName(fresh)

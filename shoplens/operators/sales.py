@@ -8,7 +8,7 @@ one task unreduced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_spine, month_start
@@ -139,3 +139,26 @@ def monthly_category_revenue(lines: DataFrame) -> DataFrame:
             F.avg(F.col("discount_pct").cast("double")).alias("avg_discount"),
         )
     )
+
+
+def arrival_delay_days() -> Column:
+    """Whole days from the order day (midnight UTC) to the ingestion instant."""
+    order_secs = F.unix_date(F.col("order_date")).cast("long") * 86400
+    return F.floor((F.unix_seconds(F.col("ingested_at")) - order_secs) / 86400).cast("int")
+
+
+def late_arrival_profile(lines: DataFrame) -> DataFrame:
+    """Lines and revenue per order month and ingestion delay in days.
+
+    ``share`` is the delay's part of the month's lines, so the tail beyond a
+    lateness allowance can be read off directly.
+    """
+    cells = lines.groupBy(month_start(F.col("order_date")).alias("month"),
+                          arrival_delay_days().alias("delay_days")).agg(
+        F.count(F.lit(1)).alias("lines"), money_sum("revenue").alias("revenue")
+    )
+    per_month = cells.groupBy(F.col("month").alias("_m")).agg(F.sum("lines").alias("_month_lines"))
+    return cells.join(per_month, cells["month"] == per_month["_m"]).select(
+        "month", "delay_days", "lines", "revenue",
+        (F.col("lines") / F.col("_month_lines")).cast("double").alias("share"),
+    )

@@ -15,6 +15,11 @@ def price_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.price_clamp(tables.order_lines(spark, data_dir), tables.category_terms(spark, data_dir))
 
 
+def price_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, lines priced outside the allowed band and the revenue they carry."""
+    return ops.price_band_audit(tables.order_lines(spark, data_dir), tables.category_terms(spark, data_dir))
+
+
 def season_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal demand index of every order day."""
     return ops.season_by_day(tables.order_lines(spark, data_dir))
@@ -41,12 +46,14 @@ def approx_rfm_quintile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_CLAMP_SQL = """
-SELECT l.order_id, l.category, l.unit_price, t.margin_pct AS term_margin_pct,
-       CAST(round(least(greatest(l.unit_price, 0.8 * t.price_min), 1.3 * t.price_max), 2) AS DECIMAL(18,2))
-         AS clamped_price,
-       CAST(round(least(greatest(l.unit_price, 0.8 * t.price_min), 1.3 * t.price_max), 2) AS DECIMAL(18,2))
-         <> l.unit_price AS was_clamped
-FROM order_lines l LEFT JOIN category_terms t ON l.category = t.category
+WITH c AS (
+  SELECT l.order_id, l.category, l.unit_price, t.margin_pct AS term_margin_pct,
+         CASE WHEN l.unit_price IS NULL OR t.price_min IS NULL THEN NULL
+              ELSE CAST(round(least(greatest(l.unit_price, 0.8 * t.price_min), 1.3 * t.price_max), 2)
+                        AS DECIMAL(18,2)) END AS clamped_price
+  FROM order_lines l LEFT JOIN category_terms t ON l.category = t.category)
+SELECT order_id, category, unit_price, term_margin_pct, clamped_price, clamped_price <> unit_price AS was_clamped
+FROM c
 """
 SEASON_INDEX_SQL = """
 SELECT order_date, CAST(dayofyear(order_date) AS INTEGER) AS day_of_year,
@@ -71,3 +78,12 @@ SELECT category, v AS amount,
                  || ',' || right(d, 3) END AS grouped_label
 FROM t
 """
+PRICE_BAND_AUDIT_SQL = """
+SELECT l.category, count(*) AS lines,
+       count_if(l.unit_price < 0.8 * t.price_min) AS lines_below,
+       count_if(l.unit_price > 1.3 * t.price_max) AS lines_above,
+       coalesce(sum(CASE WHEN l.unit_price < 0.8 * t.price_min OR l.unit_price > 1.3 * t.price_max
+                         THEN l.revenue END), 0) AS revenue_outside
+FROM order_lines l JOIN category_terms t ON l.category = t.category
+GROUP BY l.category
+"""

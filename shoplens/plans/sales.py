@@ -199,3 +199,19 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, category,
        avg(CAST(discount_pct AS DOUBLE)) AS avg_discount
 FROM order_lines WHERE category IS NOT NULL GROUP BY 1, 2
 """
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue per order month and ingestion delay, to size a lateness allowance."""
+    return ops_sales.late_arrival_profile(tables.order_lines(spark, data_dir))
+
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH c AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
+         CAST(floor((epoch(ingested_at) - epoch(CAST(order_date AS TIMESTAMP))) / 86400) AS INTEGER) AS delay_days,
+         count(*) AS lines, coalesce(sum(revenue), 0) AS revenue
+  FROM order_lines GROUP BY 1, 2)
+SELECT month, delay_days, lines, revenue, CAST(lines AS DOUBLE) / sum(lines) OVER (PARTITION BY month) AS share
+FROM c
+"""

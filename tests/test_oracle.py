@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from shoplens.plans import churn, cohorts, evaluation, sales, segments
+from shoplens.plans import churn, cohorts, enrich, evaluation, incremental, ingest, sales, segments
 
 CASES = [
     ("line_revenue", sales.line_revenue, sales.LINE_REVENUE_SQL),
@@ -94,3 +94,28 @@ def test_evaluation_matches_sql_on_odd_rows(spark, odd_dir, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", EVAL_CASES, ids=[c[0] for c in EVAL_CASES])
 def test_evaluation_matches_sql_at_small_scale(spark, sf001, name, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+MORE_CASES = [
+    ("late_arrival_profile", sales.late_arrival_profile, sales.LATE_ARRIVAL_PROFILE_SQL),
+    ("price_band_audit", enrich.price_band_audit, enrich.PRICE_BAND_AUDIT_SQL),
+    ("price_clamp", enrich.price_clamp, enrich.PRICE_CLAMP_SQL),
+    ("season_index", enrich.season_index, enrich.SEASON_INDEX_SQL),
+    ("amount_labels", enrich.amount_labels, enrich.AMOUNT_LABELS_SQL),
+    ("rfm_incremental_upsert", incremental.rfm_incremental_upsert, incremental.RFM_INCREMENTAL_UPSERT_SQL),
+    ("ingest_order_lines", ingest.ingest_order_lines, ingest.INGEST_ORDER_LINES_SQL),
+    ("ingest_shoppers", ingest.ingest_shoppers, ingest.INGEST_SHOPPERS_SQL),
+    ("csv_round_trip", ingest.csv_round_trip, ingest.CSV_ROUND_TRIP_SQL),
+    ("chronological_layout", ingest.chronological_layout, ingest.CHRONOLOGICAL_LAYOUT_SQL),
+    ("prepare_dataset", ingest.prepare_dataset, ingest.PREPARE_DATASET_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_more_jobs_match_sql_on_odd_rows(spark, odd_dir, name, job, sql):
+    assert_same_rows(job(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("name,job,sql", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+def test_more_jobs_match_sql_at_small_scale(spark, sf001, name, job, sql):
+    assert_same_rows(job(spark, sf001), sf001, sql)
