@@ -70,7 +70,7 @@ def monthly_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_active_buyers(tables.order_lines(spark, data_dir))
 
 
-_CELLS_CTE = """
+COHORT_CELLS_CTE = """
 listed AS (SELECT DISTINCT customer_id, signup_date FROM shoppers),
 bm AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month
        FROM order_lines),
@@ -102,16 +102,16 @@ SELECT o.order_id, o.customer_id, CAST(date_trunc('month', l.signup_date) AS DAT
             + (month(o.order_date) - month(l.signup_date)) AS INTEGER) AS cohort_index
 FROM o JOIN listed l USING (customer_id)
 """
-COHORT_ACTIVITY_SQL = f"WITH {_CELLS_CTE} SELECT * FROM cells"
-COHORT_RETENTION_SQL = f"WITH {_CELLS_CTE} SELECT * FROM ret"
-COHORT_RETENTION_SIGNUPS_SQL = f"""WITH {_CELLS_CTE},
+COHORT_ACTIVITY_SQL = f"WITH {COHORT_CELLS_CTE} SELECT * FROM cells"
+COHORT_RETENTION_SQL = f"WITH {COHORT_CELLS_CTE} SELECT * FROM ret"
+COHORT_RETENTION_SIGNUPS_SQL = f"""WITH {COHORT_CELLS_CTE},
 su AS (SELECT CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month, count(*) AS signups
        FROM listed GROUP BY 1)
 SELECT c.cohort_month, c.cohort_index, c.active_customers, su.signups,
        round_even(CAST(c.active_customers AS DOUBLE) / su.signups * 1000, 0) / 1000 AS retention
 FROM cells c LEFT JOIN su USING (cohort_month)"""
-RETENTION_VIEW_SQL = f"WITH {_CELLS_CTE} SELECT * FROM view"
-RETENTION_LABELS_SQL = f"""WITH {_CELLS_CTE}
+RETENTION_VIEW_SQL = f"WITH {COHORT_CELLS_CTE} SELECT * FROM view"
+RETENTION_LABELS_SQL = f"""WITH {COHORT_CELLS_CTE}
 SELECT strftime(cohort_month, '%Y-%m') AS cohort_label, 'M' || cohort_index AS offset_label,
        CASE WHEN retention = 0 THEN '–'
             ELSE CAST(CAST(round(CAST(retention AS DECIMAL(38,10)) * 100, 0) AS BIGINT) AS VARCHAR) || '%'
@@ -138,3 +138,8 @@ SELECT spine.month, coalesce(a.active_buyers, 0) AS active_buyers,
        coalesce(f.new_buyers, 0) AS new_buyers
 FROM spine LEFT JOIN a USING (month) LEFT JOIN f USING (month) ORDER BY 1
 """
+COHORT_SECTION_SQL = f"""WITH {COHORT_CELLS_CTE},
+rows AS (SELECT cohort_month, list(retention ORDER BY cohort_index) AS r FROM view GROUP BY cohort_month)
+SELECT (SELECT list(strftime(cohort_month, '%Y-%m') ORDER BY cohort_month) FROM rows) AS cohorts,
+       (SELECT list(DISTINCT cohort_index ORDER BY cohort_index) FROM view) AS months,
+       (SELECT list(r ORDER BY cohort_month) FROM rows) AS matrix"""

@@ -26,6 +26,7 @@ from shoplens.operators import sales as ops_sales
 from shoplens.plans import ingest as plan_ingest
 from shoplens.plans import model as plan_model
 from shoplens.plans import segments as plan_segments
+from shoplens.plans.segments import RFM_BASE_CTE
 from shoplens.sources import ingest, reports, tables
 from shoplens.sources.workspace import run_dir
 
@@ -287,3 +288,44 @@ def headline_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     items = money.unionByName(rate).unionByName(auc)
     w = Window.orderBy("_block", "_pos")
     return items.select(F.row_number().over(w).cast("int").alias("position"), "kind", "label", "value")
+
+
+KPI_SECTION_SQL = """
+WITH l AS (SELECT CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS rev, count(DISTINCT order_id) AS n FROM order_lines)
+SELECT round_even(rev * 100, 0) / 100 AS total_revenue, n AS total_orders,
+       (SELECT count(DISTINCT customer_id) FROM shoppers) AS total_customers,
+       round_even(rev / n * 100, 0) / 100 AS avg_order_value
+FROM l
+"""
+MONTHLY_SECTION_SQL = """
+WITH spine AS (
+  SELECT CAST(m AS DATE) AS month
+  FROM (SELECT min(date_trunc('month', order_date)) lo, max(date_trunc('month', order_date)) hi
+        FROM order_lines) b, generate_series(b.lo, b.hi, INTERVAL 1 MONTH) g(m)),
+m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, coalesce(sum(revenue), 0) AS revenue,
+             count(DISTINCT order_id) AS orders FROM order_lines GROUP BY 1)
+SELECT spine.month, strftime(spine.month, '%b %Y') AS label,
+       round_even(CAST(coalesce(m.revenue, 0) AS DOUBLE), 0) AS revenue, coalesce(m.orders, 0) AS orders
+FROM spine LEFT JOIN m USING (month) ORDER BY 1
+"""
+RANKED_SECTIONS_SQL = """
+WITH s AS (
+  SELECT 'category_revenue' AS section, category AS label, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,4)) AS v
+  FROM order_lines WHERE category IS NOT NULL GROUP BY category
+  UNION ALL
+  SELECT 'category_margin', category, CAST(coalesce(sum(revenue * margin_pct), 0) AS DECIMAL(38,4))
+  FROM order_lines WHERE category IS NOT NULL GROUP BY category
+  UNION ALL
+  SELECT 'region_revenue', region, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,4))
+  FROM order_lines WHERE region IS NOT NULL GROUP BY region)
+SELECT section, label, round_even(CAST(v AS DOUBLE), 0) AS value,
+       CAST(row_number() OVER (PARTITION BY section ORDER BY v DESC, label) AS INTEGER) AS position
+FROM s
+"""
+SEGMENT_SECTION_SQL = f"""WITH {RFM_BASE_CTE},
+summ AS (SELECT segment, count(*) AS customers, CAST(sum(monetary) AS DOUBLE) / count(*) AS m,
+                avg(frequency) AS f, avg(recency) AS r FROM seg GROUP BY segment)
+SELECT segment, customers, round_even(m, 0) AS avg_monetary, round_even(f * 100, 0) / 100 AS avg_frequency,
+       round_even(r * 10, 0) / 10 AS avg_recency,
+       CAST(row_number() OVER (ORDER BY m DESC, segment) AS INTEGER) AS position
+FROM summ"""

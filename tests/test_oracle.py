@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from shoplens.plans import churn, cohorts, enrich, evaluation, incremental, ingest, sales, segments
+from shoplens.plans import churn, cohorts, enrich, evaluation, incremental, ingest, reports, sales, segments
 
 CASES = [
     ("line_revenue", sales.line_revenue, sales.LINE_REVENUE_SQL),
@@ -108,6 +108,11 @@ MORE_CASES = [
     ("csv_round_trip", ingest.csv_round_trip, ingest.CSV_ROUND_TRIP_SQL),
     ("chronological_layout", ingest.chronological_layout, ingest.CHRONOLOGICAL_LAYOUT_SQL),
     ("prepare_dataset", ingest.prepare_dataset, ingest.PREPARE_DATASET_SQL),
+    ("cohort_section", cohorts.cohort_section, cohorts.COHORT_SECTION_SQL),
+    ("kpi_section", reports.kpi_section, reports.KPI_SECTION_SQL),
+    ("monthly_section", reports.monthly_section, reports.MONTHLY_SECTION_SQL),
+    ("ranked_sections", reports.ranked_sections, reports.RANKED_SECTIONS_SQL),
+    ("segment_section", reports.segment_section, reports.SEGMENT_SECTION_SQL),
 ]
 
 
