@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import incremental as ops
 from shoplens.sources import tables
-from shoplens.sources.workspace import run_dir
+from shoplens.sources.workspace import NEW_ONLY, run_dir
 
 # Default split point: this quantile of ingestion time, so most lines build
 # the stored table and the latest arrivals are merged into it.
@@ -25,20 +25,20 @@ def default_split_time(lines: DataFrame) -> dt.datetime:
 
 
 def rfm_incremental_upsert(spark: SparkSession, data_dir: str, split_time: dt.datetime | None = None,
-                           out_dir: str | None = None) -> DataFrame:
+                           parent: str | None = None) -> DataFrame:
     """Stored base from lines ingested before ``split_time``, then an upsert of the rest."""
     lines = tables.order_lines(spark, data_dir)
     t = split_time or default_split_time(lines)
-    out = out_dir or run_dir(spark, "rfm_incremental_upsert")
+    out = run_dir(spark, "rfm_incremental_upsert", parent)
     cut = F.lit(t).cast("timestamp")
     base, seen = ops.build_base(lines.where(F.col("ingested_at") < cut))
-    base.write.mode("overwrite").parquet(f"{out}/base/v0")
-    seen.write.mode("overwrite").parquet(f"{out}/seen/v0")
+    base.write.mode(NEW_ONLY).parquet(f"{out}/base/v0")
+    seen.write.mode(NEW_ONLY).parquet(f"{out}/seen/v0")
     stored_base = spark.read.parquet(f"{out}/base/v0")
     stored_seen = spark.read.parquet(f"{out}/seen/v0")
     new_base, new_seen = ops.upsert(stored_base, stored_seen, lines.where(F.col("ingested_at") >= cut))
-    new_base.write.mode("overwrite").parquet(f"{out}/base/v1")
-    new_seen.write.mode("overwrite").parquet(f"{out}/seen/v1")
+    new_base.write.mode(NEW_ONLY).parquet(f"{out}/base/v1")
+    new_seen.write.mode(NEW_ONLY).parquet(f"{out}/seen/v1")
     return spark.read.parquet(f"{out}/base/v1").select("customer_id", "last_order", "frequency", "monetary")
 
 

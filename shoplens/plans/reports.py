@@ -201,37 +201,38 @@ def segment_section(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_section_of(ops_rfm.rfm_segments(tables.order_lines(spark, data_dir)))
 
 
-def sales_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build and write the sales report; returns the one-row report as written."""
-    path = out_path or f"{run_dir(spark, 'sales_report')}/report"
+def sales_report(spark: SparkSession, data_dir: str, parent: str | None = None) -> DataFrame:
+    """Build and write the sales report into a new folder; returns the one-row report as written."""
+    path = f"{run_dir(spark, 'sales_report', parent)}/report"
     rep = sales_report_of(tables.order_lines(spark, data_dir), tables.shoppers(spark, data_dir))
     reports.write_report(rep, path)
     return reports.read_report(spark, path, rep.schema)
 
 
-def churn_model_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Train, evaluate and write the churn report; returns the one-row report."""
-    path = out_path or f"{run_dir(spark, 'churn_model_report')}/churn_report"
+def churn_model_report(spark: SparkSession, data_dir: str, parent: str | None = None) -> DataFrame:
+    """Train, evaluate and write the churn report into a new folder; returns the one-row report."""
+    path = f"{run_dir(spark, 'churn_model_report', parent)}/churn_report"
     section = churn_section_of(spark, data_dir)
     doc = section.select("churn.*")
     reports.write_report(doc, path)
     return reports.read_report(spark, path, doc.schema)
 
 
-def report_merge(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+def report_merge(spark: SparkSession, data_dir: str, report_path: str | None = None,
+                 parent: str | None = None) -> DataFrame:
     """Add or replace the churn section of a written sales report; returns the merged report.
 
-    Without ``report_path`` the sales report is built first in a fresh run
-    folder.  The merged document is written next to it.
+    ``report_path`` names an existing report document, which is only read.
+    Without it the sales report is built first.  The merged document goes to
+    a new folder (under ``parent`` if given).
     """
+    folder = run_dir(spark, "report_merge", parent)
     if report_path is None:
-        folder = run_dir(spark, "report_merge")
         report_path = f"{folder}/report"
         rep = sales_report_of(tables.order_lines(spark, data_dir), tables.shoppers(spark, data_dir))
         reports.write_report(rep, report_path)
         schema = rep.schema
     else:
-        folder = report_path.rstrip("/").rsplit("/", 1)[0]
         schema = None
     existing = reports.read_report(spark, report_path, schema)
     merged = merge_section(existing, churn_section_of(spark, data_dir))
@@ -240,14 +241,15 @@ def report_merge(spark: SparkSession, data_dir: str, report_path: str | None = N
     return reports.read_report(spark, merged_path, merged.schema)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, parent: str | None = None) -> DataFrame:
     """Prepare the tables, run the sales analysis and the churn model, merge, export.
 
-    Leaves in ``out_dir``: the prepared tables, ``price_audit`` (lines priced
-    outside their category band), ``report`` (sales only), ``merged_report``
-    and ``rfm_output`` (the scored CSV export).  Returns the merged report.
+    Leaves in a new run folder (under ``parent`` if given): ``prepared`` (the
+    analysis tables), ``price_audit`` (lines priced outside their category
+    band), ``report`` (sales only), ``merged_report`` and the scored CSV
+    export.  Returns the merged report.
     """
-    out = out_dir or run_dir(spark, "full_refresh")
+    out = run_dir(spark, "full_refresh", parent)
     prepared = f"{out}/prepared"
     shoppers, lines = plan_ingest.prepare_tables(spark, data_dir, prepared)
     audit = ops_enrich.price_clamp(lines, tables.category_terms(spark, data_dir))
@@ -258,7 +260,7 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         reports.read_report(spark, f"{out}/report", rep.schema), churn_section_of(spark, prepared)
     )
     reports.write_report(merged, f"{out}/merged_report")
-    plan_segments.rfm_export(spark, prepared, f"{out}/rfm_output")
+    plan_segments.rfm_export(spark, prepared, out)
     return reports.read_report(spark, f"{out}/merged_report", merged.schema)
 
 

@@ -3,8 +3,9 @@
 Jobs that write (exports, the report, checkpoints of ranked tables, stream
 state) put their files under the folder the cluster names in
 ``spark.checkpoint.dir``: it is shared by every executor, so a lost
-executor never takes written data with it.  Each run gets its own
-sub-folder, so a job never overwrites or removes anything it did not make.
+executor never takes written data with it.  Each run gets its own new
+sub-folder - also when the caller names a parent folder - so a job never
+overwrites or removes anything it did not make in that run.
 """
 
 from __future__ import annotations
@@ -33,9 +34,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` inside the shared folder."""
-    return f"{shared_dir(spark)}/shoplens/{job}/{uuid.uuid4().hex}"
+# Writers never replace existing data: each run of a job writes into a new
+# folder it names itself, and the writers refuse a target that exists.
+NEW_ONLY = "errorifexists"
+
+
+def run_dir(spark: SparkSession, job: str, parent: str | None = None) -> str:
+    """A new folder for one run of ``job``: under ``parent`` if given, else in the shared folder."""
+    base = parent.rstrip("/") if parent else f"{shared_dir(spark)}/shoplens/{job}"
+    return f"{base}/{job}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -22,15 +22,15 @@ def _fresh_dir() -> str:
 
 def test_csv_round_trip_keeps_every_odd_row(spark, odd_dir):
     lines = tables.order_lines(spark, odd_dir)
-    back = ingest.csv_round_trip(spark, odd_dir, f"{_fresh_dir()}/csv")
+    back = ingest.csv_round_trip(spark, odd_dir, _fresh_dir())
     assert back.schema == lines.schema
     assert back.exceptAll(lines).count() == 0
     assert lines.exceptAll(back).count() == 0
 
 
 def test_ingest_accepts_plus_rejects_equal_input(spark, odd_dir):
-    out = _fresh_dir()
-    accepted = ingest.ingest_order_lines(spark, odd_dir, out)
+    accepted = ingest.ingest_order_lines(spark, odd_dir, _fresh_dir())
+    out = accepted.inputFiles()[0].removeprefix("file://").rsplit("/order_lines/", 1)[0]
     rejected = spark.read.parquet(f"{out}/quarantine")
     raw = tables.order_lines(spark, odd_dir)
     assert accepted.count() + rejected.count() == raw.count()
@@ -49,11 +49,11 @@ def test_ingest_shoppers_one_row_each(spark, odd_dir):
 
 
 def test_chronological_layout_files_hold_sorted_disjoint_ranges(spark, sf001):
-    path = f"{_fresh_dir()}/lines"
-    written = ingest.chronological_layout(spark, sf001, path)
+    written = ingest.chronological_layout(spark, sf001, _fresh_dir())
     assert written.count() == tables.order_lines(spark, sf001).count()
     ranges = []
-    for f in sorted(Path(path).glob("*.parquet")):
+    for f in sorted(written.inputFiles()):
+        f = f.removeprefix("file://")
         days = pq.read_table(f, columns=["order_date"]).column(0).to_pylist()
         if not days:
             continue
@@ -66,8 +66,9 @@ def test_chronological_layout_files_hold_sorted_disjoint_ranges(spark, sf001):
 
 
 def test_prepare_dataset_writes_readable_tables(spark, odd_dir):
-    out = _fresh_dir()
-    prof = ingest.prepare_dataset(spark, odd_dir, out).first()
+    parent = _fresh_dir()
+    prof = ingest.prepare_dataset(spark, odd_dir, parent).first()
+    (out,) = [str(p) for p in Path(parent).iterdir()]
     assert prof.line_rows == tables.order_lines(spark, odd_dir).count()
     assert prof.customers == tables.shoppers(spark, out).count()
     assert tables.order_lines(spark, out).count() == prof.line_rows
@@ -116,12 +117,15 @@ def test_single_class_training_set_is_rejected(spark, sf001):
 
 
 def test_report_merge_replaces_only_the_churn_section(spark, sf001):
-    folder = _fresh_dir()
-    first = reports.report_merge(spark, sf001, None)
+    first = reports.report_merge(spark, sf001)
     assert "churn" in first.columns and "kpis" in first.columns
-    doc_dir = Path(folder) / "report"
-    rep = reports.sales_report(spark, sf001, str(doc_dir))
+    parent = _fresh_dir()
+    rep = reports.sales_report(spark, sf001, parent)
+    (run,) = list(Path(parent).iterdir())
+    doc_dir = run / "report"
+    before = sorted(p.name for p in doc_dir.iterdir())
     merged = reports.report_merge(spark, sf001, str(doc_dir))
+    assert sorted(p.name for p in doc_dir.iterdir()) == before
     assert set(merged.columns) == set(rep.columns) | {"churn"}
     assert merged.first().kpis.asDict() == rep.first().kpis.asDict()
     assert merged.first().cohort_retention.asDict(True) == rep.first().cohort_retention.asDict(True)
