@@ -7,8 +7,9 @@ shuffle join sends every row of such a key to one task.  Two tools:
 * ``checked_broadcast_join`` broadcasts the lookup side only after counting
   it against a row limit; above the limit it falls back to ``hot_split_join``.
 * ``hot_split_join`` finds the keys that own more than ``hot_share`` of the
-  big side (so at most ``1 / hot_share`` keys), joins their rows against a
-  broadcast of just those lookup rows, and shuffles only the rest.
+  big side (so at most ``1 / hot_share`` keys, a list small enough to gather),
+  joins their rows against a broadcast of just those lookup rows, and
+  shuffles only the rest.
 """
 
 from __future__ import annotations
@@ -47,18 +48,28 @@ def hot_split_join(
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` (unique on the key) without a hot task.
 
-    ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).
+    ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).  The hot keys
+    - at most ``1 / hot_share`` of them - are gathered once; their rows join a
+    broadcast of just their lookup rows, and every other row takes the
+    ordinary shuffle join.  Without hot keys this is a plain join.
     """
     keys = _as_list(on)
     if how not in ("inner", "left"):
         raise ValueError("hot_split_join supports inner and left joins")
-    hot = hot_keys(big, keys, hot_share)
-    # At most 1 / hot_share keys, so both broadcasts have a proven size bound.
-    hot_small = small.join(F.broadcast(hot), keys, "left_semi")
-    big_hot = big.join(F.broadcast(hot), keys, "left_semi")
-    big_cold = big.join(F.broadcast(hot), keys, "left_anti")
-    joined_hot = big_hot.join(F.broadcast(hot_small), keys, how)
-    joined_cold = big_cold.join(small, keys, how)
+    if len(keys) == 1:
+        key = keys[0]
+        hot = [r[0] for r in hot_keys(big, keys, hot_share).collect()]
+        if not hot:
+            return big.join(small, keys, how)
+        is_hot = F.col(key).isin(hot)
+        joined_hot = big.where(is_hot).join(F.broadcast(small.where(is_hot)), keys, how)
+        joined_cold = big.where(~is_hot | F.col(key).isNull()).join(small, keys, how)
+        return joined_hot.unionByName(joined_cold)
+    hot_df = F.broadcast(hot_keys(big, keys, hot_share))
+    joined_hot = big.join(hot_df, keys, "left_semi").join(
+        F.broadcast(small.join(hot_df, keys, "left_semi")), keys, how
+    )
+    joined_cold = big.join(hot_df, keys, "left_anti").join(small, keys, how)
     return joined_hot.unionByName(joined_cold)
 
 

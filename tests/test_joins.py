@@ -34,3 +34,12 @@ def test_checked_broadcast_join_falls_back_above_the_limit(spark):
     for limit in (1000, 3):
         got = checked_broadcast_join(big, small, "k", "left", max_rows=limit)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hot_split_join_on_two_key_columns(spark):
+    big, small = _tables(spark)
+    big2 = big.withColumn("k2", F.lit(1))
+    small2 = small.withColumn("k2", F.lit(1))
+    got = hot_split_join(big2, small2, ["k", "k2"], "inner", hot_share=0.05)
+    want = big2.join(small2, ["k", "k2"], "inner")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
