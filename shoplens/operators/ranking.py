@@ -21,9 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import checked_broadcast_join
 from shoplens.sources.workspace import materialize
 
 _PART = "_range_part"
@@ -35,13 +36,6 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = left[_PART] == right[_PART]
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def _range_layout(
     df: DataFrame, keys: Sequence[str], num_partitions: int | None
 ) -> DataFrame:
@@ -128,15 +122,14 @@ def min_rank(
     group = list(group)
     sort_col = F.col(value).desc() if descending else F.col(value).asc()
     keys = group + [value]
-    work = df
     if descending:
         ranged = materialize(
-            work.repartitionByRange(
+            df.repartitionByRange(
                 _partitions(df, num_partitions), *[F.col(g) for g in group], sort_col
             ).withColumn(_PART, F.spark_partition_id())
         )
     else:
-        ranged = _range_layout(work, keys, num_partitions)
+        ranged = _range_layout(df, keys, num_partitions)
 
     local = Window.partitionBy(_PART, *group).orderBy(sort_col)
     ranked = ranged.withColumn("_local_rank", F.rank().over(local))
@@ -176,3 +169,19 @@ def min_rank(
         (F.col(value) == F.col("_first_v")) & F.col("_carry").isNotNull(), F.col("_carry")
     ).otherwise(F.col("_off") + F.col("_local_rank"))
     return joined.select(*[c for c in ranged.columns if c != _PART], rank_col.cast("long").alias(out))
+
+
+def min_rank_by_value(df: DataFrame, value: str, *, out: str = "rank",
+                      num_partitions: int | None = None) -> DataFrame:
+    """``min_rank`` computed on the table of distinct values and their counts.
+
+    Suited to a measure with few distinct values (days, small counts): the
+    ranking work is over the distinct values only, and the rank reaches the
+    rows through a broadcast of that table after a size check, or through a
+    hot-key-split join when there are too many values to broadcast.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_value_rows"))
+    cum = prefix_sums(counts, [value], {"_value_cum": "_value_rows"}, position=None,
+                      num_partitions=num_partitions)
+    ranks = cum.select(value, (F.col("_value_cum") - F.col("_value_rows") + 1).cast("long").alias(out))
+    return checked_broadcast_join(df, ranks, value, "inner")

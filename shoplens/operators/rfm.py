@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.scoring import quantile_bucket, segment_of
 from shoplens.operators.orders import SUM_MONEY, order_rollup, snapshot_date
-from shoplens.operators.ranking import min_rank, prefix_sums
+from shoplens.operators.ranking import min_rank, min_rank_by_value, prefix_sums
 
 
 def rfm_base(lines: DataFrame) -> DataFrame:
@@ -46,7 +46,9 @@ def _with_n(df: DataFrame) -> DataFrame:
 
 
 def recency_scores(base: DataFrame) -> DataFrame:
-    ranked = _with_n(min_rank(base, "recency", out="_r_rank"))
+    # Recency takes at most one value per day of the order span, so it is
+    # ranked on its distinct values rather than on every buyer.
+    ranked = _with_n(min_rank_by_value(base, "recency", out="_r_rank"))
     return ranked.withColumn(
         "R_score", (F.lit(6) - quantile_bucket(F.col("_r_rank"), F.col("_n"))).cast("int")
     ).drop("_r_rank", "_n")
