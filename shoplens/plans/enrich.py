@@ -20,6 +20,16 @@ def price_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.price_band_audit(tables.order_lines(spark, data_dir), tables.category_terms(spark, data_dir))
 
 
+def repeat_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, exact repeated lines and the revenue they add (double-ingestion check)."""
+    return ops.repeat_line_audit(tables.order_lines(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region and category spellings with their canonical form, lines and revenue."""
+    return ops.spelling_variants(tables.order_lines(spark, data_dir))
+
+
 def season_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal demand index of every order day."""
     return ops.season_by_day(tables.order_lines(spark, data_dir))
@@ -87,3 +97,17 @@ SELECT l.category, count(*) AS lines,
 FROM order_lines l JOIN category_terms t ON l.category = t.category
 GROUP BY l.category
 """
+REPEAT_LINE_AUDIT_SQL = """
+WITH c AS (SELECT *, count(*) AS copies FROM order_lines GROUP BY ALL HAVING count(*) > 1)
+SELECT order_id, CAST(sum(copies - 1) AS BIGINT) AS extra_lines,
+       coalesce(sum(revenue * (copies - 1)), 0) AS extra_revenue
+FROM c GROUP BY order_id
+"""
+SPELLING_VARIANTS_SQL = """
+SELECT 'region' AS field, region AS value, lower(trim(region)) AS canonical, count(*) AS lines,
+       coalesce(sum(revenue), 0) AS revenue
+FROM order_lines WHERE region IS NOT NULL GROUP BY region
+UNION ALL
+SELECT 'category', category, lower(trim(category)), count(*), coalesce(sum(revenue), 0)
+FROM order_lines WHERE category IS NOT NULL GROUP BY category
+"""

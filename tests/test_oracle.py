@@ -99,6 +99,8 @@ def test_evaluation_matches_sql_at_small_scale(spark, sf001, name, job, sql):
 MORE_CASES = [
     ("late_arrival_profile", sales.late_arrival_profile, sales.LATE_ARRIVAL_PROFILE_SQL),
     ("price_band_audit", enrich.price_band_audit, enrich.PRICE_BAND_AUDIT_SQL),
+    ("repeat_line_audit", enrich.repeat_line_audit, enrich.REPEAT_LINE_AUDIT_SQL),
+    ("spelling_variants", enrich.spelling_variants, enrich.SPELLING_VARIANTS_SQL),
     ("price_clamp", enrich.price_clamp, enrich.PRICE_CLAMP_SQL),
     ("season_index", enrich.season_index, enrich.SEASON_INDEX_SQL),
     ("amount_labels", enrich.amount_labels, enrich.AMOUNT_LABELS_SQL),
