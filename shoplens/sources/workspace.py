@@ -16,11 +16,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None on a remote (Spark Connect) session, which has none."""
+    try:
+        return spark.sparkContext
+    except NotImplementedError:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    if not path and sc is not None:
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -29,9 +38,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    """Make ``DataFrame.checkpoint`` use the configured shared folder.
+
+    A remote session's server reads ``spark.checkpoint.dir`` itself.
+    """
+    sc = _context(spark)
+    if sc is None:
+        shared_dir(spark)
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(spark))
 
 
 # Writers never replace existing data: each run of a job writes into a new
