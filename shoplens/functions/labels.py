@@ -44,3 +44,18 @@ def percent_or_dash(value: Column) -> Column:
     """'–' for a zero cell, else value x 100 rounded half up and a '%' sign."""
     pct = F.round(value.cast("decimal(38,10)") * F.lit(100), 0).cast("long")
     return F.when(value == 0, F.lit(EN_DASH)).otherwise(F.concat(pct.cast("string"), F.lit("%")))
+
+
+def thousands_grouping(v: Column) -> Column:
+    """Whole number with a comma every three digits (1,234,567)."""
+    return F.format_number(v.cast("decimal(38,0)"), 0)
+
+
+def format_id(prefix: str, n: Column, width: int = 0) -> Column:
+    """Prefixed key: ``prefix`` then ``n`` zero-padded to at least ``width`` digits.
+
+    Customers use width 5 (``CUST00042``), orders no padding (``ORD100000``);
+    a number longer than the width is kept whole, never cut.
+    """
+    pattern = f"%s%0{width}d" if width else "%s%d"
+    return F.format_string(pattern, F.lit(prefix), n.cast("long"))

@@ -6,7 +6,13 @@ import math
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import calendar_months_between, month_label, year_month_label
-from shoplens.functions.labels import compact_amount, indian_grouping, percent_or_dash
+from shoplens.functions.labels import (
+    compact_amount,
+    format_id,
+    indian_grouping,
+    percent_or_dash,
+    thousands_grouping,
+)
 from shoplens.functions.rounding import round_half_even
 from shoplens.functions.season import season_index
 
@@ -61,3 +67,11 @@ def test_season_index_factors(spark):
         return (1 + 0.15 * math.sin(2 * math.pi * (d - 80) / 365)) * k
 
     assert all(abs(g - expected(d)) < 1e-12 for g, d in zip(got, [1, 80, 278, 319, 320]))
+
+
+def test_format_id_pads_and_never_truncates(spark):
+    df = spark.createDataFrame([(42,), (120000017,)], "n long")
+    got = df.select(format_id("CUST", F.col("n"), 5).alias("c"), format_id("ORD", F.col("n")).alias("o"),
+                    thousands_grouping(F.col("n")).alias("t")).collect()
+    assert [(r.c, r.o, r.t) for r in got] == [("CUST00042", "ORD42", "42"),
+                                              ("CUST120000017", "ORD120000017", "120,000,017")]
