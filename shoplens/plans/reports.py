@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import month_label
+from shoplens.functions.labels import compact_amount
 from shoplens.functions.rounding import round_half_even
 from shoplens.operators import churn as ops_churn
 from shoplens.operators import cohorts as ops_cohorts
@@ -268,7 +269,8 @@ def headline_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered list of headline items for a ticker.
 
     Category revenues then region revenues (largest first, whole units), the
-    overall churn rate of eligible buyers and the churn forest's hold-out AUC.
+    overall churn rate of eligible buyers and the churn forest's hold-out AUC,
+    each with display text: a compact amount, a percentage or the AUC.
     """
     lines = tables.order_lines(spark, data_dir)
     ranked = ranked_sections_of(lines).where(F.col("section") != "category_margin")
@@ -288,8 +290,16 @@ def headline_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("Churn model ROC AUC").alias("label"), F.col("roc_auc").alias("value"),
     )
     items = money.unionByName(rate).unionByName(auc)
+    display = (
+        F.when(F.col("kind") == "churn_rate",
+               F.concat(F.round(F.col("value") * 100, 2).cast("decimal(10,2)").cast("string"), F.lit("%")))
+        .when(F.col("kind") == "model_auc", F.col("value").cast("decimal(10,4)").cast("string"))
+        .otherwise(compact_amount(F.col("value").cast("decimal(38,0)")))
+    )
     w = Window.orderBy("_block", "_pos")
-    return items.select(F.row_number().over(w).cast("int").alias("position"), "kind", "label", "value")
+    return items.select(
+        F.row_number().over(w).cast("int").alias("position"), "kind", "label", "value", display.alias("display")
+    )
 
 
 KPI_SECTION_SQL = """

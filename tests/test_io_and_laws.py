@@ -143,3 +143,16 @@ def test_reject_reason_names_the_first_failed_check(spark):
     )
     got = [r.reason for r in df.select(src_ingest.reject_reason().alias("reason")).collect()]
     assert got == ["missing order_date", "missing customer_id", "quantity below 1"]
+
+
+def test_headline_feed_order_and_display(spark, sf001):
+    rows = reports.headline_feed(spark, sf001).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    kinds = [r.kind for r in rows]
+    assert kinds[-2:] == ["churn_rate", "model_auc"]
+    cats = [r for r in rows if r.kind == "category_revenue"]
+    regions = [r for r in rows if r.kind == "region_revenue"]
+    assert kinds == ["category_revenue"] * len(cats) + ["region_revenue"] * len(regions) + kinds[-2:]
+    assert [r.value for r in cats] == sorted((r.value for r in cats), reverse=True)
+    assert all(r.display.startswith("₹") for r in cats + regions)
+    assert rows[-2].display.endswith("%")
