@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -66,10 +65,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Uses a reliable checkpoint in the shared folder, so the stored rows
     survive the loss of any executor.  Needed where later steps depend on a
     sampled range partitioning staying exactly the same between uses.
+    Raises an error if no shared folder is set.
     """
-    spark = df.sparkSession
-    try:
-        ensure_checkpoint_dir(spark)
-    except RuntimeError:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
