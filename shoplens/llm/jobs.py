@@ -14,6 +14,7 @@ from shoplens.llm import (
     quality_rules,
     sharding,
     substrings,
+    suffix_arrays,
     toxicity,
     url_filter,
 )
@@ -68,6 +69,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_model.quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents hold passages of 50 words or more that occur elsewhere too."""
+    return suffix_arrays.repeated_passages(_table(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned toxicity score of each document, with the sentences that cause it."""
     return toxicity.toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

@@ -8,8 +8,8 @@ probability are dropped (sequential Bayesian verification).  The rest are
 confirmed on their full sets.
 
 Texts with the same set are one class and take part once.  A family of more
-than BLOCK_TEXTS texts is cut into blocks; every two blocks meet in a task of
-their own, so no task holds the family and no pair is skipped.
+than BLOCK_TEXTS texts is cut into blocks of half that size; every two blocks meet in
+a task of their own, so no task holds the family and no pair is skipped.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from shoplens.sources.workspace import run_dir
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 40, 8
 BATCH, MISS = 32, 1e-6
-BLOCK_TEXTS, BLOCK_SHINGLES = 2_000, 4_000_000
+BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 4_000_000
 _FACTORS = np.random.default_rng(3).integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
 
 
@@ -169,7 +169,8 @@ def _families(classes: DataFrame) -> DataFrame:
     edges = members.join(first, "band").where("number != first").select("first", "number").distinct()
     families = connected_components(edges).select(F.col("node").alias("number"), F.col("component").alias("family"))
     sized = families.join(classes.select("number", "n_shingles"), "number")
-    blocks = sized.groupBy("family").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    fill = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = sized.groupBy("family").agg(F.when(fill <= 1, 1).otherwise(F.ceil(2 * fill)).cast("int").alias("blocks"))
     return families.join(blocks, "family")
 
 

@@ -19,19 +19,20 @@ GRAM, FEATURES, PENALTY = 4, 1 << 14, 0.01
 
 # Addresses that are typical of advertising farms, and of pages worth reading.
 BLOCKED = """
-casino-royal.test/play casino-bonus.test/slots/1 www.best-casino.test/win online-casino-win.test/en m.win-big.test/jackpot
-cheap-pills.test/buy pills-online.test/order/22 www.cheap-meds.test/no-prescription buy-cheap-pills.test/en/7
-free-bets.test/today sport-bets.test/odds/3 www.free-bets-now.test/tips bets-bonus.test/en/12 free-spins.test/go
-spam-farm.test/links link-farm.test/a/1 seo-spam.test/backlinks www.spam-links.test/en/5 click-farm.test/traffic
-hot-singles.test/chat payday-loan.test/apply fast-loans.test/cash replica-watches.test/shop crack-keygen.test/download
+casino-royal.test/play casino-bonus.test/slots www.best-casino.test/win online-casino-win.test/ m.win-big.test/jackpot
+cheap-pills.test/buy pills-online.test/order www.cheap-meds.test/no-prescription buy-cheap-pills.test/shop
+free-bets.test/today sport-bets.test/odds www.free-bets-now.test/tips bets-bonus.test/play free-spins.test/go
+spam-farm.test/links link-farm.test/a seo-spam.test/backlinks www.spam-links.test/out click-farm.test/traffic
+adult-videos.test/watch www.adult-chat.test/live payday-loan.test/apply ads-track.test/pixel crack-keygen.test/download
 """.split()
 ALLOWED = """
-daily-news.test/world/article-12 www.city-library.test/catalogue/441 blog.garden-notes.test/roses m.weather-report.test/today
-university-physics.test/lectures/7 museum.test/exhibits/2021 docs.code-manual.test/reference/strings school-board.test/minutes
-recipes.test/soup/77 www.history-archive.test/letters/1840 travel-diary.test/lisbon health-ministry.test/advice/flu
-science-journal.test/papers/98.html www.theatre.test/programme blog.astronomy.test/en/310 m.encyclopedia.test/en/5521
-poetry.test/de/14 film-reviews.test/fr/203 www.open-data.test/es/87 forum.bicycle-repair.test/thread/9 therapy-notes.test/en/61
-mountain-club.test/routes/5.html radio-station.test/shows/morning train-timetable.test/en/480 local-history.test/parish/3
+dailynews.test/en/112 www.library.test/en/4410.html blog.gardening.test/en/77 m.weather.test/en/3105
+university.test/en/7 museum.test/en/2021/ docs.manual.test/en/640 schoolboard.test/en/9321.html
+recipes.test/en/77/ www.history.test/en/1840 travel.test/fr/551 health.test/de/318 therapy.test/en/61
+journal.test/en/98.html www.theatre.test/de/26 blog.astronomy.test/en/310 m.encyclopedia.test/en/5521
+poetry.test/de/1478 films.test/fr/203 www.opendata.test/es/87 forum.bicycles.test/es/940 the-other-page.test/en/15
+mountains.test/en/5.html radio.test/fr/8802 timetable.test/en/480 parish.test/en/3333 hathaway.test/en/2750
+thread.test/en/6119 www.anthem.test/en/8 renting.test/en/47 northern.test/fr/606.html shared-notes.test/en/52
 """.split()
 LABELLED = [(address, 0) for address in BLOCKED] + [(address, 1) for address in ALLOWED]
 
