@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.words import find_words, hash_windows, hash_words, mix, slices
-from shoplens.sources.workspace import run_dir
+from shoplens.sources.workspace import materialize, run_dir
 
 MIN_WORDS = 50
 GROUP = 8
@@ -140,7 +140,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.monotonically_increasing_id().alias("number"), F.col("doc_id").cast("long").alias("key"), "text")
     anchors = texts.select("number", "text").mapInArrow(_anchors, "anchor long, number long, place int")
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    repeated = materialize(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))  # lets Spark split frequent anchors in the join
     places = anchors.join(repeated, "anchor").groupBy("number").agg(F.collect_list("place").alias("places"))
     suffixes = texts.join(places, "number").select("number", "key", "text", "places").mapInArrow(_suffixes, _SUFFIX)
     order = ["right", "number", "place"]
