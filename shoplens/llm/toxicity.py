@@ -23,7 +23,7 @@ from shoplens.llm.labels import held_out, labelled_sample
 from shoplens.llm.rows import annotate
 from shoplens.llm.words import Words, find_words, hash_words
 
-MAX_LABELLED = 6_000
+MAX_LABELLED = 4_000
 MIN_DOCUMENTS = 3
 EPOCHS, RATE, PENALTY = 120, 0.05, 1e-3
 STEMS = (4, 5)
@@ -99,20 +99,23 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 def fit_sentences(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> ToxicityModel:
     """Train on the (features, sentences) of each document by gradient descent through the noisy-or."""
-    text = np.repeat(np.arange(len(documents), dtype=np.int32), [len(s) for _, s in documents])
-    if not len(text):
+    filled = [k for k, (_, sentences) in enumerate(documents) if len(sentences)]
+    documents, labels = [documents[k] for k in filled], labels[filled]
+    if not documents:
         return ToxicityModel(np.zeros(1, np.uint32), np.zeros(1), -30.0)
-    raw = np.concatenate([s for _, s in documents])
-    sentence = (np.cumsum((np.diff(raw, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0)) - 1).astype(np.int32)
-    owner = np.zeros(sentence[-1] + 1, np.int32)
-    owner[sentence] = text
-    known, feature = np.unique(np.concatenate([f for f, _ in documents]), return_inverse=True)
-    feature, inside = feature.ravel().astype(np.int32), np.repeat(sentence, 1 + len(STEMS))
-    pairs = np.unique(feature.astype(np.int64) * len(documents) + owner[inside])  # documents of each feature
-    frequent = (np.bincount(pairs // len(documents), minlength=len(known)) >= MIN_DOCUMENTS) & (known != 0)
-    used = frequent[feature]
-    feature, inside = (np.cumsum(frequent) - 1).astype(np.int32)[feature[used]], inside[used]
-    weights, bias = np.zeros(int(frequent.sum())), -5.0
+    known, spread = np.unique(np.concatenate([np.unique(features) for features, _ in documents]), return_counts=True)
+    known = known[(spread >= MIN_DOCUMENTS) & (known != 0)]
+    owner, feature, inside, before = [], [], [], 0
+    for number, (features, sentences) in enumerate(documents):
+        own = np.cumsum(np.diff(sentences, prepend=-1) != 0) - 1
+        places = np.minimum(np.searchsorted(known, features), max(len(known) - 1, 0))
+        row, column = np.nonzero(known[places] == features) if len(known) else (own[:0], own[:0])
+        feature.append(places[row, column].astype(np.int32))
+        inside.append((before + own[row]).astype(np.int32))
+        owner.append(np.full(own[-1] + 1, number, np.int32))
+        before += own[-1] + 1
+    owner, feature, inside = np.concatenate(owner), np.concatenate(feature), np.concatenate(inside)
+    weights, bias = np.zeros(len(known)), -5.0
     speed = np.zeros(len(weights) + 1)
     for _ in range(EPOCHS):
         scores = _logistic(bias + np.bincount(inside, weights[feature], len(owner)))
@@ -125,7 +128,7 @@ def fit_sentences(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.nda
         weights, bias = weights + speed[:-1], bias + speed[-1]
         weights = np.sign(weights) * np.maximum(np.abs(weights) - step * PENALTY, 0)  # keeps rare words out
     kept = weights != 0
-    return ToxicityModel(np.append(known[frequent][kept], np.uint32(2**32 - 1)), np.append(weights[kept], 0.0), float(bias))
+    return ToxicityModel(np.append(known[kept], np.uint32(2**32 - 1)), np.append(weights[kept], 0.0), float(bias))
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled: int = MAX_LABELLED) -> ToxicityModel:
