@@ -19,7 +19,7 @@ def compact_amount(v: Column) -> Column:
     ``v`` should be an exact decimal or integer so that the half-up rounding
     works on the true value.
     """
-    dec = v.cast("decimal(38,0)")
+    dec = v.cast("decimal(28,0)")  # leaves the quotient room for every digit, so it is rounded once
     expr = None
     for threshold, dp, unit in COMPACT_UNITS:
         text = F.round(dec / F.lit(threshold), dp).cast(f"decimal(38,{dp})").cast("string")

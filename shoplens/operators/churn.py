@@ -17,7 +17,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.orders import SUM_MONEY, order_baskets, snapshot_date
+from shoplens.operators.joins import checked_broadcast_join
+from shoplens.operators.orders import SUM_MONEY, buyer_baskets, snapshot_date
 from shoplens.operators.ranking import prefix_sums
 from shoplens.sources.workspace import materialize
 
@@ -37,7 +38,7 @@ SPLIT_SEED = 42
 
 
 def customer_features(lines: DataFrame) -> DataFrame:
-    baskets = order_baskets(lines)
+    baskets = buyer_baskets(lines)
     return baskets.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("frequency"),
         F.sum("order_value").cast(SUM_MONEY).alias("monetary"),
@@ -164,12 +165,11 @@ def with_region_code(labelled: DataFrame, codes: DataFrame, max_broadcast_rows:
     Buyers crowd into a few regions, so a shuffle join on region would put
     each big region in one task; the code table has one row per region
     spelling and is broadcast when it fits under ``max_broadcast_rows``.
+    Beyond that, only the big regions' codes are.
     """
-    small = codes.select(F.col("region").alias("_code_region"), "region_enc")
-    cond = labelled["region"].eqNullSafe(small["_code_region"])
-    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        small = F.broadcast(small)
-    return labelled.join(small, cond, "left").drop("_code_region")
+    keys = [F.col("region").isNull().alias("_missing"), F.coalesce("region", F.lit("")).alias("_region")]
+    joined = checked_broadcast_join(labelled.select("*", *keys), codes.select("region_enc", *keys), ["_missing", "_region"], "left", max_broadcast_rows)
+    return joined.drop("_missing", "_region")
 
 
 def feature_matrix(labelled: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -239,14 +239,12 @@ def stratified_split(
 
 
 def class_weights(split: DataFrame, label: str = "churned") -> DataFrame:
-    """Balanced weights from training rows: n_train / (classes x n_class)."""
+    """Balanced weights from training rows: n_train / (2 x n_class), also when only one class is there."""
     train = split.where(~F.col("is_test"))
     per_class = train.groupBy(label).agg(F.count(F.lit(1)).alias("train_rows"))
-    totals = per_class.agg(
-        F.sum("train_rows").alias("_n"), F.count(F.lit(1)).alias("_k")
-    )
+    totals = per_class.agg(F.sum("train_rows").alias("_n"))
     return per_class.crossJoin(F.broadcast(totals)).select(
         F.col(label).cast("int").alias(label),
         "train_rows",
-        (F.col("_n") / (F.col("_k") * F.col("train_rows"))).cast("double").alias("weight"),
+        (F.col("_n") / (2 * F.col("train_rows"))).cast("double").alias("weight"),
     )

@@ -15,8 +15,9 @@ shuffle join sends every row of such a key to one task.  Two tools:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -49,28 +50,20 @@ def hot_split_join(
     """Equi-join ``big`` to ``small`` (unique on the key) without a hot task.
 
     ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).  The hot keys
-    - at most ``1 / hot_share`` of them - are gathered once; their rows join a
+    - at most ``1 / hot_share`` of them - reach every task; their rows join a
     broadcast of just their lookup rows, and every other row takes the
-    ordinary shuffle join.  Without hot keys this is a plain join.
+    ordinary shuffle join.
     """
     keys = _as_list(on)
     if how not in ("inner", "left"):
         raise ValueError("hot_split_join supports inner and left joins")
-    if len(keys) == 1:
-        key = keys[0]
-        hot = [r[0] for r in hot_keys(big, keys, hot_share).collect()]
-        if not hot:
-            return big.join(small, keys, how)
-        is_hot = F.col(key).isin(hot)
-        joined_hot = big.where(is_hot).join(F.broadcast(small.where(is_hot)), keys, how)
-        joined_cold = big.where(~is_hot | F.col(key).isNull()).join(small, keys, how)
-        return joined_hot.unionByName(joined_cold)
-    hot_df = F.broadcast(hot_keys(big, keys, hot_share))
-    joined_hot = big.join(hot_df, keys, "left_semi").join(
-        F.broadcast(small.join(hot_df, keys, "left_semi")), keys, how
-    )
-    joined_cold = big.join(hot_df, keys, "left_anti").join(small, keys, how)
-    return joined_hot.unionByName(joined_cold)
+    # A null key matches nothing: those rows take part in no join, so they never meet in one task.
+    has_key = reduce(Column.__and__, [F.col(key).isNotNull() for key in keys])
+    keyed = big.where(has_key)
+    hot = F.broadcast(hot_keys(keyed, keys, hot_share))
+    joined_hot = keyed.join(hot, keys, "left_semi").join(F.broadcast(small.join(hot, keys, "left_semi")), keys, how)
+    joined = joined_hot.unionByName(keyed.join(hot, keys, "left_anti").join(small, keys, how))
+    return joined if how == "inner" else joined.unionByName(big.where(~has_key), allowMissingColumns=True)
 
 
 def checked_broadcast_join(

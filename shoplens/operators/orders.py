@@ -60,6 +60,19 @@ def order_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
+def _basket_measures() -> list[Column]:
+    return [
+        money_sum("revenue").alias("order_value"),
+        F.size(F.collect_set("category")).cast("long").alias("n_categories"),
+        F.avg(F.col("discount_pct").cast("double")).alias("avg_discount"),
+    ]
+
+
+def buyer_baskets(lines: DataFrame) -> DataFrame:
+    """One row per order and buyer, from the buyer's own lines."""
+    return lines.groupBy("order_id", "customer_id").agg(F.max("order_date").alias("order_date"), *_basket_measures())
+
+
 def order_baskets(lines: DataFrame) -> DataFrame:
     """One row per order: value, distinct categories and mean line discount.
 
@@ -68,9 +81,7 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     """
     return lines.groupBy("order_id").agg(
         *_order_header(),
-        money_sum("revenue").alias("order_value"),
-        F.size(F.collect_set("category")).cast("long").alias("n_categories"),
-        F.avg(F.col("discount_pct").cast("double")).alias("avg_discount"),
+        *_basket_measures(),
     )
 
 

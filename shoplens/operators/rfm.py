@@ -18,17 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.scoring import quantile_bucket, segment_of
-from shoplens.operators.orders import SUM_MONEY, order_rollup, snapshot_date
+from shoplens.operators.orders import SUM_MONEY, money_sum, snapshot_date
 from shoplens.operators.ranking import min_rank, min_rank_by_value, prefix_sums
 
 
 def rfm_base(lines: DataFrame) -> DataFrame:
     """customer_id, last_order, frequency, monetary, recency (days to snapshot, >= 1)."""
-    orders = order_rollup(lines)
-    buyers = orders.groupBy("customer_id").agg(
+    buyers = lines.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum("order_value").cast(SUM_MONEY).alias("monetary"),
+        F.countDistinct("order_id").alias("frequency"),
+        money_sum("revenue").alias("monetary"),
     )
     snap = F.broadcast(snapshot_date(lines))
     return buyers.crossJoin(snap).select(

@@ -77,10 +77,10 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FEATURES_CTE = """
-baskets AS (SELECT order_id, min(customer_id) AS customer_id, min(order_date) AS order_date,
+baskets AS (SELECT order_id, customer_id, max(order_date) AS order_date,
                    coalesce(sum(revenue), 0) AS order_value, count(DISTINCT category) AS n_categories,
                    avg(CAST(discount_pct AS DOUBLE)) AS avg_discount
-            FROM order_lines GROUP BY order_id),
+            FROM order_lines GROUP BY order_id, customer_id),
 feat AS (SELECT customer_id, count(*) AS frequency, sum(order_value) AS monetary,
                 CAST(sum(order_value) AS DOUBLE) / count(*) AS avg_order_value,
                 max(n_categories) AS distinct_categories, avg(avg_discount) AS avg_discount_used,
@@ -136,7 +136,7 @@ STRATIFIED_SPLIT_SQL = f"WITH {_FEATURES_CTE}, {_SPLIT_CTE} SELECT * FROM split"
 CLASS_WEIGHTS_SQL = f"""WITH {_FEATURES_CTE}, {_SPLIT_CTE},
 tr AS (SELECT churned, count(*) AS train_rows FROM split WHERE NOT is_test GROUP BY churned)
 SELECT churned, train_rows,
-       CAST((SELECT sum(train_rows) FROM tr) AS DOUBLE) / ((SELECT count(*) FROM tr) * train_rows) AS weight
+       CAST((SELECT sum(train_rows) FROM tr) AS DOUBLE) / (2 * train_rows) AS weight
 FROM tr"""
 CHURN_RATE_BY_REGION_SQL = f"""WITH {_FEATURES_CTE}
 SELECT region, count(*) AS eligible, sum(churned) AS churned,
@@ -148,10 +148,10 @@ FROM lab JOIN seg USING (customer_id) GROUP BY seg.segment"""
 CHURN_LABELS_FORWARD_SQL = """
 WITH cut AS (SELECT max(order_date) + 1 - 90 AS c FROM order_lines),
 before AS (SELECT l.* FROM order_lines l, cut WHERE l.order_date < cut.c),
-baskets AS (SELECT order_id, min(customer_id) AS customer_id, min(order_date) AS order_date,
+baskets AS (SELECT order_id, customer_id, max(order_date) AS order_date,
                    coalesce(sum(revenue), 0) AS order_value, count(DISTINCT category) AS n_categories,
                    avg(CAST(discount_pct AS DOUBLE)) AS avg_discount
-            FROM before GROUP BY order_id),
+            FROM before GROUP BY order_id, customer_id),
 feat AS (SELECT customer_id, count(*) AS frequency, sum(order_value) AS monetary,
                 CAST(sum(order_value) AS DOUBLE) / count(*) AS avg_order_value,
                 max(n_categories) AS distinct_categories, avg(avg_discount) AS avg_discount_used,

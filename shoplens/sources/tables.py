@@ -21,6 +21,7 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "escape": '"',
+    "multiLine": "true",
     "mode": "FAILFAST",
 }
 
