@@ -48,7 +48,7 @@ def shuffled_shards(docs: DataFrame, key: str = "doc_id", column: str = "text",
     mixed = scattered.select("shard", "bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "row"))
     path = run_dir(docs.sparkSession, "shards", parent)
     mixed.write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return docs.sparkSession.read.schema(mixed.schema).parquet(path)
 
 
 def with_slots(written: DataFrame) -> DataFrame:
