@@ -20,6 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,7 @@ from shoplens.llm.words import find_words, hash_words
 TOKENIZER_FILE = "word_bpe_49k.json"
 LEAF = 4096
 AGREE = 4
+WORDS_AT_ONCE = 10_000
 
 Token = tuple[int, int, int]  # id, first character, end
 
@@ -94,8 +96,11 @@ def encode_unsplit(tokenizer: Tokenizer, text: str, leaf: int = LEAF) -> list[in
 class Encoder:
     """Encodes texts and keeps the tokens of the words it has met, up to a number of different words."""
 
-    def __init__(self, definition: str, leaf: int = LEAF, remembered: int = 1_000_000) -> None:
+    def __init__(self, definition: str, leaf: int = LEAF, remembered: int = 2_000_000) -> None:
         self.tokenizer = load(definition)
+        # Without a decoder step, decoding puts a space between the tokens' own texts.
+        plain = self.tokenizer.decoder is None
+        self.vocabulary = pa.array(map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size())), pa.large_string()) if plain else None
         self.leaf, self.remembered = leaf, remembered
         self._forget()
 
@@ -104,10 +109,25 @@ class Encoder:
         self.begins = self.sizes = np.zeros(0, np.int64)  # where each word's tokens are
         self.tokens = np.zeros(0, np.uint32)
 
+    def _token_ids(self, words: list[str]) -> list[list[int]]:
+        ids = []
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            part = words[k : k + WORDS_AT_ONCE]
+            short = iter(self.tokenizer.encode_batch_fast([word for word in part if len(word) <= self.leaf], add_special_tokens=False))
+            ids += [next(short).ids if len(word) <= self.leaf else encode_unsplit(self.tokenizer, word, self.leaf) for word in part]
+        return ids
+
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of those of the ascending hashes that no known word has."""
+        places = np.searchsorted(self.known, hashes)
+        inside = places < len(self.known)
+        inside[inside] = self.known[places[inside]] == hashes[inside]
+        return np.flatnonzero(~inside)
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.known) + len(words) > self.remembered:
             self._forget()
-        ids = [self.tokenizer.encode(word, add_special_tokens=False).ids if len(word) <= self.leaf else encode_unsplit(self.tokenizer, word, self.leaf) for word in words]
+        ids = self._token_ids(words)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         begins = len(self.tokens) + np.cumsum(sizes) - sizes
         places = np.searchsorted(self.known, hashes)
@@ -119,7 +139,7 @@ class Encoder:
         words = find_words(texts)
         different, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
         for again in (False, True):  # learning may forget older words, which are then learnt again
-            new = np.flatnonzero(~np.isin(different, self.known))
+            new = self._unknown(different)
             if again and len(new):
                 self._forget()
                 new = np.arange(len(different))
@@ -134,6 +154,9 @@ class Encoder:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The text of each run of token ids, special tokens included."""
+        if self.vocabulary is not None:
+            tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), pc.take(self.vocabulary, pa.array(ids)))
+            return pc.binary_join(tokens, pa.scalar(" ", pa.large_string())).to_pylist()
         return [self.tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in zip(offsets, offsets[1:], strict=False)]
 
 
