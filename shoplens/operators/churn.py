@@ -99,19 +99,13 @@ def forward_labels(
     The cutoff defaults to ``inactive_days`` before the snapshot, so the
     label window is fully observed.
     """
+    # The date is fetched first: as a constant it reaches the file reader, which skips files by it.
+    day = F.lit(cutoff).cast("date")
     if cutoff is None:
-        as_of = snapshot_date(lines).select(
-            F.date_sub("snapshot_date", inactive_days).alias("as_of")
-        )
-    else:
-        as_of = lines.sparkSession.range(1).select(F.to_date(F.lit(cutoff)).alias("as_of"))
-    before = lines.join(F.broadcast(as_of), F.col("order_date") < F.col("as_of"), "left_semi")
-    window = lines.join(
-        F.broadcast(as_of),
-        (F.col("order_date") >= F.col("as_of"))
-        & (F.col("order_date") < F.date_add(F.col("as_of"), inactive_days)),
-        "inner",
-    )
+        day = F.date_sub(F.lit(snapshot_date(lines).first()[0]).cast("date"), inactive_days)
+    as_of = lines.sparkSession.range(1).select(day.alias("as_of"))
+    before = lines.where(F.col("order_date") < day)
+    window = lines.where((F.col("order_date") >= day) & (F.col("order_date") < F.date_add(day, inactive_days)))
     returned = window.select("customer_id").distinct().withColumn("_returned", F.lit(1))
     labelled = label_buyers(customer_features(before), listed, as_of, min_tenure)
     return (

@@ -30,6 +30,7 @@ from shoplens.functions.labels import percent_or_dash
 from shoplens.functions.rounding import round_half_even
 from shoplens.operators.joins import hot_split_join
 from shoplens.operators.orders import orders_of_buyers
+from shoplens.sources.workspace import materialize
 
 
 def listed_shoppers(shoppers: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def listed_shoppers(shoppers: DataFrame) -> DataFrame:
 
 def cohort_index(lines: DataFrame, listed: DataFrame) -> DataFrame:
     """One row per order of a listed shopper with cohort month, order month and offset."""
-    orders = orders_of_buyers(lines)
+    orders = materialize(orders_of_buyers(lines))  # also read to find the frequent buyers
     signups = listed.select("customer_id", month_start(F.col("signup_date")).alias("cohort_month"))
     joined = hot_split_join(orders, signups, "customer_id", "inner")
     order_month = month_start(F.col("order_date"))

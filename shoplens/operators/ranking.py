@@ -10,7 +10,12 @@ class).  These helpers keep the work spread out:
    are sampled and must not change between the two uses below;
 3. total each partition - a table of at most ``partitions + groups`` rows -
    and prefix-sum those totals to get each partition's offset;
-4. run an ordinary window inside each range partition and add the offset.
+4. add the offset to each row's place in its partition.  Places come from the
+   sort before step 2, so positions need no second shuffle; running sums take
+   an ordinary window inside each range partition.
+
+``min_rank`` ranks the distinct values, so a value that most rows share is one
+row while ranks are computed.
 
 The result is identical to a global ``row_number`` / ``rank`` / running
 ``sum``; only the small per-partition table is ever gathered in one place.
@@ -21,13 +26,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.joins import checked_broadcast_join
 from shoplens.sources.workspace import materialize
 
 _PART = "_range_part"
+_ROW = "_range_row"
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -36,13 +42,10 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _range_layout(
-    df: DataFrame, keys: Sequence[str], num_partitions: int | None
-) -> DataFrame:
-    ranged = df.repartitionByRange(_partitions(df, num_partitions), *keys).withColumn(
-        _PART, F.spark_partition_id()
-    )
-    return materialize(ranged)
+def _range_layout(df: DataFrame, keys: Sequence[str | Column], num_partitions: int | None) -> DataFrame:
+    """Rows in ascending order across range partitions, with the partition and a number that ascends by one inside it."""
+    ranged = df.repartitionByRange(_partitions(df, num_partitions), *keys).sortWithinPartitions(*keys)
+    return materialize(ranged.withColumns({_PART: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}))
 
 
 def _attach_stats(ranged: DataFrame, stats: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -58,7 +61,7 @@ def _attach_stats(ranged: DataFrame, stats: DataFrame, group: Sequence[str]) ->
 
 def prefix_sums(
     df: DataFrame,
-    order_by: Sequence[str],
+    order_by: Sequence[str | Column],
     weights: Mapping[str, str] | None = None,
     *,
     group: Sequence[str] = (),
@@ -73,17 +76,18 @@ def prefix_sums(
     """
     weights = dict(weights or {})
     group = list(group)
-    keys = group + list(order_by)
-    ranged = _range_layout(df, keys, num_partitions)
+    ranged = _range_layout(df, [*group, *order_by], num_partitions)
 
-    aggs = [F.count(F.lit(1)).alias("_cnt")] + [
-        F.sum(F.col(src)).alias(f"_tot_{out}") for out, src in weights.items()
-    ]
-    totals = ranged.groupBy(_PART, *group).agg(*aggs)
+    totals = ranged.groupBy(_PART, *group).agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.min(_ROW).alias("_first_row"),
+        *[F.sum(F.col(src)).alias(f"_tot_{out}") for out, src in weights.items()],
+    )
     before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         _PART,
         *group,
+        "_first_row",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off_cnt"),
         *[
             F.coalesce(F.sum(f"_tot_{out}").over(before), F.lit(0)).alias(f"_off_{out}")
@@ -91,16 +95,14 @@ def prefix_sums(
         ],
     )
 
-    local = Window.partitionBy(_PART, *group).orderBy(*order_by)
-    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = _attach_stats(ranged, offsets, group)
     cols = []
     if position:
-        cols.append((F.col("_off_cnt") + F.row_number().over(local)).alias(position))
+        cols.append((F.col("_off_cnt") + F.col(_ROW) - F.col("_first_row") + 1).alias(position))
+    running = Window.partitionBy(_PART, *group).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for name, src in weights.items():
         cols.append((F.col(f"_off_{name}") + F.sum(F.col(src)).over(running)).alias(name))
-    out = out.select(*[c for c in ranged.columns if c != _PART], *cols)
-    return out
+    return out.select(*df.columns, *cols)
 
 
 def min_rank(
@@ -115,73 +117,14 @@ def min_rank(
     """Add ``1 + number of rows (in the same group) with a smaller value``.
 
     Equal values share the rank, as SQL ``rank()``.  With ``descending`` the
-    rank counts rows with a larger value instead.  A run of equal values may
-    straddle range partitions; its rank is then taken from the partition
-    where the run starts.
-    """
-    group = list(group)
-    sort_col = F.col(value).desc() if descending else F.col(value).asc()
-    keys = group + [value]
-    if descending:
-        ranged = materialize(
-            df.repartitionByRange(
-                _partitions(df, num_partitions), *[F.col(g) for g in group], sort_col
-            ).withColumn(_PART, F.spark_partition_id())
-        )
-    else:
-        ranged = _range_layout(df, keys, num_partitions)
-
-    local = Window.partitionBy(_PART, *group).orderBy(sort_col)
-    ranked = ranged.withColumn("_local_rank", F.rank().over(local))
-
-    first_v = F.max(value) if descending else F.min(value)
-    last_v = F.min(value) if descending else F.max(value)
-    stats = ranked.groupBy(_PART, *group).agg(
-        F.count(F.lit(1)).alias("_cnt"),
-        first_v.alias("_first_v"),
-        last_v.alias("_last_v"),
-        (F.min_by("_local_rank", value) if descending else F.max_by("_local_rank", value)).alias(
-            "_last_rank"
-        ),
-    )
-    before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-
-    # A partition whose first value ended an earlier partition continues that
-    # run: its rank is where the run started, in the earliest such partition.
-    prev = stats.select(
-        F.col(_PART).alias("_p_part"),
-        *[F.col(g).alias(f"_p_{g}") for g in group],
-        F.col("_last_v").alias("_p_last_v"),
-        (F.col("_off") + F.col("_last_rank")).alias("_p_start"),
-    )
-    cond = (prev["_p_part"] < stats[_PART]) & (prev["_p_last_v"] == stats["_first_v"])
-    for g in group:
-        cond = cond & prev[f"_p_{g}"].eqNullSafe(stats[g])
-    carried = (
-        stats.join(prev, cond, "left")
-        .groupBy(_PART, *group, "_off", "_first_v")
-        .agg(F.min("_p_start").alias("_carry"))
-    )
-
-    joined = _attach_stats(ranked, carried, group)
-    rank_col = F.when(
-        (F.col(value) == F.col("_first_v")) & F.col("_carry").isNotNull(), F.col("_carry")
-    ).otherwise(F.col("_off") + F.col("_local_rank"))
-    return joined.select(*[c for c in ranged.columns if c != _PART], rank_col.cast("long").alias(out))
-
-
-def min_rank_by_value(df: DataFrame, value: str, *, out: str = "rank",
-                      num_partitions: int | None = None) -> DataFrame:
-    """``min_rank`` computed on the table of distinct values and their counts.
-
-    Suited to a measure with few distinct values (days, small counts): the
-    ranking work is over the distinct values only, and the rank reaches the
-    rows through a broadcast of that table after a size check, or through a
-    hot-key-split join when there are too many values to broadcast.
+    rank counts rows with a larger value instead.  The ranks of the distinct
+    values reach the rows through a broadcast after a size check, or through a
+    hot-key-split join when there are too many values.  ``df`` is read more
+    than once, so it should be a stored table.
     """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_value_rows"))
-    cum = prefix_sums(counts, [value], {"_value_cum": "_value_rows"}, position=None,
-                      num_partitions=num_partitions)
-    ranks = cum.select(value, (F.col("_value_cum") - F.col("_value_rows") + 1).cast("long").alias(out))
-    return checked_broadcast_join(df, ranks, value, "inner")
+    keys = [*group, value]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_value_rows"))
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    upto = prefix_sums(counts, [order], {"_upto": "_value_rows"}, group=group, position=None, num_partitions=num_partitions)
+    ranks = upto.select(*keys, (F.col("_upto") - F.col("_value_rows") + 1).cast("long").alias(out))
+    return checked_broadcast_join(df, ranks, keys, "inner")

@@ -14,12 +14,13 @@ step gathers all buyers into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.scoring import quantile_bucket, segment_of
 from shoplens.operators.orders import SUM_MONEY, money_sum, snapshot_date
-from shoplens.operators.ranking import min_rank, min_rank_by_value, prefix_sums
+from shoplens.operators.ranking import min_rank, prefix_sums
+from shoplens.sources.workspace import materialize
 
 
 def rfm_base(lines: DataFrame) -> DataFrame:
@@ -39,25 +40,33 @@ def rfm_base(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_n(df: DataFrame) -> DataFrame:
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
-    return df.crossJoin(F.broadcast(n))
+def _stored(base: DataFrame) -> tuple[DataFrame, Column]:
+    """The buyers, stored because a rank reads them more than once, and their number."""
+    base = materialize(base)
+    return base, F.lit(base.count())
+
+
+def _add_recency_score(base: DataFrame, n: Column) -> DataFrame:
+    ranked = min_rank(base, "recency", out="_rank")
+    return ranked.withColumn("R_score", (F.lit(6) - quantile_bucket(F.col("_rank"), n)).cast("int")).drop("_rank")
+
+
+def _add_monetary_score(base: DataFrame, n: Column) -> DataFrame:
+    ranked = min_rank(base, "monetary", out="_rank")
+    return ranked.withColumn("M_score", quantile_bucket(F.col("_rank"), n)).drop("_rank")
+
+
+def _add_frequency_score(base: DataFrame, n: Column) -> DataFrame:
+    ranked = frequency_rank(base, out="_rank")
+    return ranked.withColumn("F_score", quantile_bucket(F.col("_rank"), n)).drop("_rank")
 
 
 def recency_scores(base: DataFrame) -> DataFrame:
-    # Recency takes at most one value per day of the order span, so it is
-    # ranked on its distinct values rather than on every buyer.
-    ranked = _with_n(min_rank_by_value(base, "recency", out="_r_rank"))
-    return ranked.withColumn(
-        "R_score", (F.lit(6) - quantile_bucket(F.col("_r_rank"), F.col("_n"))).cast("int")
-    ).drop("_r_rank", "_n")
+    return _add_recency_score(*_stored(base))
 
 
 def monetary_scores(base: DataFrame) -> DataFrame:
-    ranked = _with_n(min_rank(base, "monetary", out="_m_rank"))
-    return ranked.withColumn("M_score", quantile_bucket(F.col("_m_rank"), F.col("_n"))).drop(
-        "_m_rank", "_n"
-    )
+    return _add_monetary_score(*_stored(base))
 
 
 def frequency_rank(base: DataFrame, out: str = "frequency_rank") -> DataFrame:
@@ -66,15 +75,13 @@ def frequency_rank(base: DataFrame, out: str = "frequency_rank") -> DataFrame:
 
 
 def frequency_scores(base: DataFrame) -> DataFrame:
-    ranked = _with_n(frequency_rank(base, out="_f_pos"))
-    return ranked.withColumn("F_score", quantile_bucket(F.col("_f_pos"), F.col("_n"))).drop(
-        "_f_pos", "_n"
-    )
+    return _add_frequency_score(*_stored(base))
 
 
 def rfm_scores(base: DataFrame) -> DataFrame:
     """Add R_score, F_score, M_score and RFM_sum to an ``rfm_base`` frame."""
-    scored = frequency_scores(monetary_scores(recency_scores(base)))
+    base, n = _stored(base)
+    scored = _add_frequency_score(_add_monetary_score(_add_recency_score(base, n), n), n)
     return scored.withColumn(
         "RFM_sum", (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int")
     )

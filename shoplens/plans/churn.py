@@ -10,6 +10,7 @@ from shoplens.operators import cohorts as ops_cohorts
 from shoplens.operators import rfm as ops_rfm
 from shoplens.plans.segments import RFM_BASE_CTE
 from shoplens.sources import tables
+from shoplens.sources.workspace import materialize
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -39,12 +40,12 @@ def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinal code of each stored region of the eligible buyers, null region last."""
-    return ops.region_codes(labelled(spark, data_dir))
+    return ops.region_codes(materialize(labelled(spark, data_dir)))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven model features per eligible buyer as an array of doubles, and the label."""
-    fm = ops.feature_matrix(labelled(spark, data_dir))
+    fm = ops.feature_matrix(materialize(labelled(spark, data_dir)))
     return fm.select("customer_id", F.array(*[F.col(c) for c in ops.FEATURES]).alias("features"), "label")
 
 

@@ -8,7 +8,10 @@ filters into the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.sources import schemas
 
@@ -41,6 +44,18 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def conform(df: DataFrame, name: str, mapping: Mapping[str, str] | None = None) -> DataFrame:
+    """df with the columns and types of table ``name``.
+
+    ``mapping`` gives df's own name of a column where it differs.  Other columns
+    of df are left out; a column that df lacks, or a value that cannot be cast,
+    is an error.  Write the result to ``table_path(folder, name)`` and every
+    job can read it.
+    """
+    own = mapping or {}
+    return df.select(*[F.col(f"`{own.get(f.name, f.name)}`").cast(f.dataType).alias(f.name) for f in schemas.TABLES[name]])
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the table's schema."""
     return read_table(spark, table_path(data_dir, name), name)
