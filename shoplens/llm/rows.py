@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,15 @@ def annotate(docs: DataFrame, column: str, result: T.DataType, function: Callabl
     return packed.mapInArrow(run, schema)
 
 
+def row_number(docs: DataFrame) -> Column:
+    """A number for each row that depends only on its file and its place there, not on how Spark cuts the files.
+
+    docs must come straight from Parquet files.
+    """
+    source = docs.metadataColumn("_metadata")
+    return F.xxhash64(source["file_path"]).bitwiseXOR(source["row_index"])
+
+
 def number_rows(docs: DataFrame) -> DataFrame:
     """number (unique, the same whenever the stored table is read) and row (all columns as a struct).
 

@@ -4,10 +4,16 @@ Only suffixes that start at minimisers are kept: word groups whose hash is the
 smallest of some stretch.  The text itself selects them, so two copies of a
 passage of MIN_WORDS words keep a suffix at the same place in both.  Spark sorts
 the suffixes that are not unique; neighbours in this order share the longest
-beginnings.  Each match is then extended to the left and right.
+beginnings, which tells how far left of a suffix a repeated window may start.
 
-A suffix carries only the words near it.  Minimisers lie close enough together
-that the matches of a longer passage overlap and merge into the whole.
+Windows of MIN_WORDS words that may be repeated are counted by their hashes.  All
+suffixes that share a beginning lie together in the order, so a block of it
+settles its own windows; only those whose beginning may go on in another block
+are counted across blocks, each block adding one row for a window.  However many
+texts share a beginning, none is left out.
+
+A suffix carries only the words near it.  Every window holds a minimiser, so the
+windows of a longer passage overlap and merge into the whole.
 """
 
 from __future__ import annotations
@@ -19,17 +25,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import find_words, hash_windows, hash_words, mix, slices
+from shoplens.llm.rows import row_number
+from shoplens.llm.words import find_words, hash_windows, hash_words, slices
 from shoplens.sources.workspace import materialize, run_dir
 
 MIN_WORDS = 50
 GROUP = 8
 STRETCH = MIN_WORDS - GROUP + 1
-LEFT, RIGHT = STRETCH + 5, MIN_WORDS + 6
-NEIGHBOURS = 8
+LEFT, RIGHT = STRETCH - 1, MIN_WORDS
 RUN_STEP = 16
+BLOCK = 10_000
 
-_SUFFIX = "number long, key long, place int, right binary, left binary"
+_SUFFIX = "number long, key long, place int, words int, right binary, left binary"
+_FOUND = "number long, key long, first long, last long, window long, known boolean"
 
 
 def _sliding(values: np.ndarray, function: np.ufunc) -> np.ndarray:
@@ -45,7 +53,7 @@ def _sliding(values: np.ndarray, function: np.ufunc) -> np.ndarray:
 def minimisers(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first words and the hashes of the word groups to keep.
 
-    Where one group repeats without a break, every RUN_STEP-th is kept.
+    Where one group repeats without a break, every RUN_STEP-th and the last are kept.
     """
     groups, starts = hash_windows(hashes, offsets, GROUP)
     if not len(groups):
@@ -62,7 +70,7 @@ def minimisers(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     first = np.append(True, (groups[1:] != groups[:-1]) | (text[1:] != text[:-1]))
     run = np.arange(len(groups)) - np.maximum.accumulate(np.where(first, np.arange(len(groups)), 0))
     in_run = ~first | np.append(~first[1:], False)
-    kept = np.where(in_run, run % RUN_STEP == 0, most == groups) & (most > 0)
+    kept = np.where(in_run, (run % RUN_STEP == 0) | np.append(first[1:], True), most == groups) & (most > 0)
     return starts[kept], groups[kept]
 
 
@@ -76,82 +84,97 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words to the right and left (nearest first) of each chosen place, as 32-bit hashes."""
+    """The words from each chosen place on and those before it, as 32-bit hashes (0 outside the text), and how many words the text has."""
     for part in slices(batches, 1 << 20):
         words = find_words(part.column("text"))
         hashes = hash_words(words).astype(np.uint32)
         places = part.column("places")
         text = np.repeat(np.arange(part.num_rows), np.asarray(places.value_lengths()))
         own = np.asarray(places.flatten()).astype(np.int64)
-        numbers = np.asarray(part.column("number"))[text]
         sides = []
-        for reach in (np.arange(RIGHT), -1 - np.arange(LEFT)):
+        for reach in (np.arange(RIGHT), np.arange(-LEFT, 0)):
             at = words.offsets[text][:, None] + own[:, None] + reach
             inside = (at >= words.offsets[text][:, None]) & (at < words.offsets[text + 1][:, None])
-            outside = mix(numbers.astype(np.uint64)[:, None] * np.uint64(1 << 20) + at.astype(np.uint64))  # equals nothing
-            side = np.where(inside, hashes[np.clip(at, 0, len(hashes) - 1)], outside.astype(np.uint32))
+            side = np.where(inside, hashes[np.clip(at, 0, len(hashes) - 1)], np.uint32(0))
             sides.append(pa.array([row.tobytes() for row in side], pa.binary()))
-        keys = part.column("key").take(pa.array(text))
-        yield pa.RecordBatch.from_arrays([pa.array(numbers), keys, pa.array(own.astype(np.int32)), *sides], ["number", "key", "place", "right", "left"])
+        numbers, keys = (part.column(name).take(pa.array(text)) for name in ("number", "key"))
+        columns = [numbers, keys, pa.array(own.astype(np.int32)), pa.array(words.counts[text].astype(np.int32)), *sides]
+        yield pa.RecordBatch.from_arrays(columns, ["number", "key", "place", "words", "right", "left"])
+
+
+def _shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many words the rows have in common from their beginning on."""
+    same = one == other
+    return np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
+
+
+def _settle(block: pa.RecordBatch) -> pa.RecordBatch:
+    """The repeated words around each suffix of a block of the order, and the windows to count across blocks."""
+    right, left = (np.frombuffer(b"".join(block.column(name).to_pylist()), np.uint32).reshape(block.num_rows, -1) for name in ("right", "left"))
+    number, place, words = (np.asarray(block.column(name)).astype(np.int64) for name in ("number", "place", "words"))
+    outward = np.maximum(_shared(right, right[0]), _shared(right, right[-1]))  # other blocks may hold suffixes that share as much
+    outward[(right[:, :GROUP] == right[:, :1]).all(axis=1)] = RIGHT  # one word over and over: copies may keep other places
+    common = _shared(right[1:], right[:-1])
+    nearest = np.maximum(outward, np.maximum(np.append(common, 0), np.append(0, common)))
+    steps = np.arange(-LEFT, 1)
+    starts = place[:, None] + steps
+    chosen = (nearest[:, None] - steps >= MIN_WORDS) & (starts >= 0) & (starts + MIN_WORDS <= words[:, None])
+    around = np.concatenate([left, right], axis=1).astype(np.uint64)
+    hashes = hash_windows(around.ravel(), np.arange(len(around) + 1) * around.shape[1], MIN_WORDS)[0].reshape(chosen.shape)[chosen]
+    row, start = np.nonzero(chosen)[0], starts[chosen]
+    order = np.argsort(hashes)
+    same = hashes[order][1:] == hashes[order][:-1]
+    window = np.cumsum(np.append(True, ~same))[: len(order)] - 1
+    # Two suffixes may hold the same window of the same text, which is no repeat.
+    elsewhere = same & ((np.diff(number[row[order]]) != 0) | (np.diff(start[order]) != 0))
+    repeated = np.zeros(len(order), bool)
+    repeated[window[1:][elsewhere]] = True
+    known = np.zeros(len(order), bool)
+    known[order] = repeated[window]
+    hit, at = row[known], start[known]  # all windows of a suffix overlap there, so they form one passage
+    opens, closes = np.flatnonzero(np.diff(hit, prepend=-1)), np.flatnonzero(np.diff(hit, append=-1))
+    open_ended = (outward[:, None] - steps >= MIN_WORDS)[chosen][order]
+    sent = order[open_ended][np.diff(window[open_ended], prepend=-1) != 0]
+    owner = pa.array(np.append(hit[opens], row[sent]))
+    return pa.RecordBatch.from_arrays(
+        [
+            block.column("number").take(owner),
+            block.column("key").take(owner),
+            pa.array(np.append(at[opens], start[sent])),
+            pa.array(np.append(at[closes], start[sent]) + MIN_WORDS),
+            pa.concat_arrays([pa.nulls(len(opens), pa.int64()), pa.array(hashes[sent].view(np.int64))]),
+            pa.array(np.append(np.ones(len(opens), bool), known[sent])),
+        ],
+        ["number", "key", "first", "last", "window", "known"],
+    )
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated words around each suffix, from its neighbours in order; also the first and last suffixes, for the next part's."""
-    names = ["number", "key", "place", "right", "left"]
-    tail, edge = None, True
     for batch in batches:
-        for begin in range(0, batch.num_rows, 20_000):
-            part = pa.table(batch.slice(begin, 20_000)).select(names)
-            joined = part if tail is None else pa.concat_tables([tail, part])
-            sides = [np.frombuffer(b"".join(joined[name].to_pylist()), np.uint32).reshape(joined.num_rows, -1) for name in ("right", "left")]
-            place = np.asarray(joined["place"]).astype(np.int64)
-            first, last = place.copy(), place.copy()
-            for step in range(1, min(NEIGHBOURS, len(place) - 1) + 1):
-                right, left = (np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1)) for same in (side[step:] == side[:-step] for side in sides))
-                found = np.flatnonzero(left + right >= MIN_WORDS)
-                for own in (found, found + step):
-                    first[own] = np.minimum(first[own], place[own] - left[found])
-                    last[own] = np.maximum(last[own], place[own] + right[found])
-            hit = np.flatnonzero(last > first)
-            chosen = joined.select(["number", "key"]).take(pa.array(hit))
-            empty = pa.nulls(len(hit), pa.binary())
-            yield from pa.table([*chosen.columns, pa.array(first[hit]), pa.array(last[hit]), pa.nulls(len(hit), pa.int32()), empty, empty], names=["number", "key", "first", "last", "place", "right", "left"]).to_batches()
-            if edge:
-                yield from _edges(part.slice(0, NEIGHBOURS))
-                edge = False
-            tail = joined.slice(max(0, joined.num_rows - NEIGHBOURS))
-    if tail is not None:
-        yield from _edges(tail)
-
-
-def _edges(rows: pa.Table) -> list[pa.RecordBatch]:
-    nothing = pa.nulls(rows.num_rows, pa.int64())
-    return pa.table([rows["number"], rows["key"], nothing, nothing, rows["place"], rows["right"], rows["left"]], names=["number", "key", "first", "last", "place", "right", "left"]).combine_chunks().to_batches()
-
-
-_COMPARED = "number long, key long, first long, last long, place int, right binary, left binary"
+        for begin in range(0, batch.num_rows, BLOCK):
+            yield _settle(batch.slice(begin, BLOCK))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, first_word and n_words of every passage of at least MIN_WORDS words that occurs elsewhere too.
 
     Elsewhere may be in the same text.  Overlapping passages are one.  Null and
-    empty texts have none.  docs must come from storage.
+    empty texts have none.  docs must come from storage (see row_number).
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("number"), F.col("doc_id").cast("long").alias("key"), "text")
+    texts = docs.select(row_number(docs).alias("number"), F.col("doc_id").cast("long").alias("key"), "text")
     anchors = texts.select("number", "text").mapInArrow(_anchors, "anchor long, number long, place int")
     repeated = materialize(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))  # lets Spark split frequent anchors in the join
     places = anchors.join(repeated, "anchor").groupBy("number").agg(F.collect_list("place").alias("places"))
     suffixes = texts.join(places, "number").select("number", "key", "text", "places").mapInArrow(_suffixes, _SUFFIX)
     order = ["right", "number", "place"]
-    compared = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, _COMPARED)
+    compared = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, _FOUND)
     path = run_dir(docs.sparkSession, "passages")
     compared.write.parquet(path)
     compared = docs.sparkSession.read.parquet(path)
-    # Neighbours that the range partitions part: a few suffixes of each partition.
-    edges = compared.where("right is not null").select("number", "key", "place", "right", "left").distinct()
-    across = edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(_compare, _COMPARED)
-    spans = compared.unionByName(across).where("last is not null").select("number", "key", "first", "last")
+    span, place = F.struct("number", "key", "first", "last"), F.struct("number", "first")
+    windows = compared.where("window is not null").groupBy("window").agg(F.collect_list(span).alias("spans"), (F.max("known") | (F.min(place) != F.max(place))).alias("repeated"))
+    across = windows.where("repeated").select(F.inline("spans"))
+    spans = compared.where("window is null").select("number", "key", "first", "last").union(across)
     before = Window.partitionBy("number").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     in_order = Window.partitionBy("number").orderBy("first", "last")
     opened = spans.withColumn("new", F.coalesce(F.col("first") > F.max("last").over(before), F.lit(True)).cast("int"))

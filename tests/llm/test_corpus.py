@@ -85,11 +85,31 @@ def test_sparse_suffixes_find_the_repeated_passages(docs, nothing):
     marks = _repeated(_texts(), 50)
     wanted = {(k, i) for k, own in enumerate(marks) for i, m in enumerate(own) if m}
     got = {(k, i) for k, own in found.items() for i in own}
-    assert got <= wanted and len(got) > 0.95 * len(wanted)
-    assert all({i for i, m in enumerate(marks[k]) if m} == found[k] for k in range(40, 45))
+    assert got == wanted
     assert suffix_arrays.repeated_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("block", [10_000, 50])
+def test_passages_around_common_wording_are_all_found(spark, tmp_path, block):
+    """Made-up texts: pairs share 31 words of their own before 20 words that all texts share; some repeat one word."""
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, block)
+    r = random.Random(8)
+    prose = lambda n: " ".join(str(r.randrange(10**6)) for _ in range(n))
+    common = prose(20)
+    texts = [f"{prose(9)} {own} {common} {prose(9)}" for own in (prose(31) for _ in range(400)) for _ in range(2)]
+    ending = prose(45)
+    texts += [f"{prose(5)} {'so ' * n}{ending} {prose(5)}" for n in (12, 29)] + [prose(3) + " no" * n for n in (50, 61, 77)]
+    path = f"{tmp_path}/documents"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(path)
+    found = collections.defaultdict(set)
+    for x in suffix_arrays.repeated_passages(spark.read.parquet(path)).collect():
+        found[x.doc_id].update(range(x.first_word, x.first_word + x.n_words))
+    spark.conf.set(batch, before)
+    assert all({i for i, m in enumerate(own) if m} == found[k] for k, own in enumerate(_repeated(texts, 50)))
+
+
 @pytest.mark.parametrize("block", [1000, 4])
 def test_near_duplicates_equal_brute_force(docs, nothing, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
