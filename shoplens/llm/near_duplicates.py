@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.rows import number_rows
+from shoplens.llm.rows import number_rows, row_number
 from shoplens.llm.words import find_words, hash_windows, hash_words, mix, slices
 from shoplens.sources.workspace import run_dir
 
@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, column: str = "text", key: str = "doc_id",
     case) share at least similarity of their union.  component_id is the
     smallest key among all rows that links connect, null if they have none;
     kept is true for one row of each component, the one with that key.  A text
-    without words is linked with nothing.  docs must come from storage.
+    without words is linked with nothing.  docs must come from storage (see row_number).
     """
     numbered = number_rows(docs)
     texts = numbered.select("number", F.col(f"row.`{key}`").alias("key"), F.col(f"row.`{column}`").alias("text"))
@@ -222,7 +222,7 @@ def near_duplicates(docs: DataFrame, column: str = "text", key: str = "doc_id",
 
 def duplicate_groups(docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document; see near_duplicates."""
-    texts = docs.select(F.monotonically_increasing_id().alias("number"), F.col("doc_id").alias("key"), "text")
+    texts = docs.select(row_number(docs).alias("number"), F.col("doc_id").alias("key"), "text")
     return _decisions(texts, shingle, similarity).select(F.col("key").alias("doc_id"), "n_shingles", "component_id", "kept")
 
 

@@ -44,8 +44,5 @@ def row_number(docs: DataFrame) -> Column:
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
-    """number (unique, the same whenever the stored table is read) and row (all columns as a struct).
-
-    docs must come straight from storage, where Spark cuts the files the same way each time.
-    """
-    return docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
+    """number (unique, the same whenever the stored table is read; see row_number) and row (all columns as a struct)."""
+    return docs.select(row_number(docs).alias("number"), F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))

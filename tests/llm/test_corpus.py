@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from shoplens.llm import bpe, decontaminate, near_duplicates, quality_model, quality_rules, sharding, substrings, suffix_arrays, toxicity, url_filter
 from shoplens.llm.components import connected_components
+from shoplens.llm.rows import number_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, row string, number int, result string"
@@ -128,6 +129,35 @@ def test_near_duplicates_equal_brute_force(docs, nothing, monkeypatch, block):
     assert near_duplicates.duplicate_groups(nothing, 3, 0.85).count() == 0
 
 
+def test_row_numbers_do_not_depend_on_how_files_are_cut(docs):
+    spark, tasks, found = docs.sparkSession, "spark.sql.files.minPartitionNum", []
+    for least in (1, 50):
+        spark.conf.set(tasks, least)
+        found.append({r.doc_id: r.number for r in number_rows(spark.read.parquet(*docs.inputFiles())).select("row.doc_id", "number").collect()})
+    spark.conf.unset(tasks)
+    assert found[0] == found[1] and len(set(found[0].values())) == len(found[0])
+
+
+def test_near_duplicates_stay_right_when_files_are_cut_anew(docs, monkeypatch):
+    """Spark deals files to tasks by the cores it has, which may change between the jobs of one run."""
+    spark, tasks = docs.sparkSession, "spark.sql.files.minPartitionNum"
+    wanted = {tuple(r) for r in near_duplicates.duplicate_groups(docs, 3, 0.85).collect()}
+    stored = near_duplicates._stored
+
+    def store(df, job):
+        result = stored(df, job)
+        spark.conf.set(tasks, 1)
+        return result
+
+    monkeypatch.setattr(near_duplicates, "_stored", store)
+    anew = spark.read.parquet(*docs.inputFiles())
+    spark.conf.set(tasks, 50)
+    try:
+        assert {tuple(r) for r in near_duplicates.duplicate_groups(anew, 3, 0.85).collect()} == wanted
+    finally:
+        spark.conf.unset(tasks)
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(k, k + 1) for k in range(0, 30)] + [(100, k) for k in range(90, 99)] + [(7, 7), (5, 4)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
