@@ -15,7 +15,8 @@ a task of their own, so no task holds the family and no pair is skipped.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from functools import cache
+from math import ceil, comb, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,27 @@ from shoplens.llm.words import find_words, hash_windows, hash_words, mix, slices
 from shoplens.sources.workspace import run_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
-BANDS, BAND_ROWS = 40, 8
+BAND_ROWS, MOST_BANDS, BAND_MISS = 8, 60, 3e-6
 BATCH, MISS = 32, 1e-6
 BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 4_000_000
-_FACTORS = np.random.default_rng(3).integers(0, 1 << 32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
+
+
+@cache
+def band_shape(similarity: float) -> tuple[int, int]:
+    """How many bands of how many rows miss a pair of this similarity with a probability of at most BAND_MISS.
+
+    Longer bands propose fewer dissimilar pairs, so they are as long as MOST_BANDS allows.
+    """
+    for rows in range(BAND_ROWS, 0, -1):
+        bands = ceil(log(BAND_MISS) / log1p(-min(similarity**rows, 1 - 1e-9)))
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
+
+
+@cache
+def _factors(count: int) -> np.ndarray:
+    return np.random.default_rng(3).integers(0, 1 << 32, count, dtype=np.uint32) | np.uint32(1)
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,15 +73,17 @@ def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]
     return windows, np.searchsorted(text, np.arange(len(texts) + 1))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of the hash functions over a set."""
+def signature(shingles: np.ndarray, size: int) -> np.ndarray:
+    """The smallest value of each of size hash functions over a set."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    return np.min([np.multiply.outer(_FACTORS, short[k : k + 4096]).min(axis=1) for k in range(0, len(short), 4096)], axis=0)
+    return np.min([np.multiply.outer(_factors(size), short[k : k + 4096]).min(axis=1) for k in range(0, len(short), 4096)], axis=0)
+
 
+def _describe(shingle: int, percent: int):
+    bands, band_rows = band_shape(percent / 100)
 
-def _describe(shingle: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.arange(BANDS, dtype=np.uint64)
+        place = np.arange(bands, dtype=np.uint64)
         for part in slices(batches):
             sets, offsets = shingle_sets(part.column("text"), shingle)
             sizes = np.diff(offsets)
@@ -74,9 +94,9 @@ def _describe(shingle: int):
                 if a == b:
                     keys.append(None)
                     continue
-                rows = signature(sets[a:b]).reshape(BANDS, BAND_ROWS).astype(np.uint64)
+                rows = signature(sets[a:b], bands * band_rows).reshape(bands, band_rows).astype(np.uint64)
                 band = place
-                for k in range(BAND_ROWS):
+                for k in range(band_rows):
                     band = mix(band * np.uint64(31) + rows[:, k])
                 keys.append(band.view(np.int64))
             columns = [part.column("number"), pa.array(sizes), *(pa.array(np.diff(x).view(np.int64)) for x in sums), pa.array(keys, pa.list_(pa.int64()))]
@@ -113,7 +133,8 @@ def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     Each text reached looks at all texts not yet reached, so a group of n
     similar texts gives n - 1 links.
     """
-    signatures = np.stack([signature(x) for x in sets])
+    bands, band_rows = band_shape(percent / 100)
+    signatures = np.stack([signature(x, bands * band_rows) for x in sets])
     sizes = np.array([len(x) for x in sets])
     least = least_matches(percent / 100, MISS, signatures.shape[1])
     joined = np.concatenate(sets)
@@ -187,7 +208,7 @@ def _similar_pairs(texts: DataFrame, families: DataFrame, shingle: int, percent:
 def _components(numbered: DataFrame, shingle: int, percent: int) -> DataFrame:
     """number, n_shingles and component (a number shared by all texts that hang together) of every row."""
     texts = numbered.select("number", "text")
-    described = _stored(texts.mapInArrow(_describe(shingle), "number long, n_shingles long, sum long, other_sum long, bands array<long>"), "near-duplicates")
+    described = _stored(texts.mapInArrow(_describe(shingle, percent), "number long, n_shingles long, sum long, other_sum long, bands array<long>"), "near-duplicates")
     same = ["n_shingles", "sum", "other_sum"]
     classes = described.where("n_shingles > 0").groupBy(*same).agg(F.min("number").alias("number"), F.any_value("bands").alias("bands"))
     links = _similar_pairs(texts, _families(classes), shingle, percent)

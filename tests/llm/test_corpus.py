@@ -158,6 +158,12 @@ def test_near_duplicates_stay_right_when_files_are_cut_anew(docs, monkeypatch):
         spark.conf.unset(tasks)
 
 
+@pytest.mark.parametrize("similarity", [0.3, 0.5, 0.8, 0.85, 1.0])
+def test_bands_miss_few_pairs_at_any_similarity(similarity):
+    bands, rows = near_duplicates.band_shape(similarity)
+    assert (1 - similarity**rows) ** bands <= 3e-6
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(k, k + 1) for k in range(0, 30)] + [(100, k) for k in range(90, 99)] + [(7, 7), (5, 4)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
