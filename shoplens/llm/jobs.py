@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm import (
     bpe,
+    collision_search,
     decontaminate,
     near_duplicates,
     quality_model,
@@ -15,8 +16,10 @@ from shoplens.llm import (
     sharding,
     substrings,
     suffix_arrays,
+    token_alignment,
     toxicity,
     url_filter,
+    whitening,
 )
 
 
@@ -24,9 +27,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
+def tokenizer_path(name: str = bpe.TOKENIZER_FILE) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +80,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned toxicity score of each document, with the sentences that cause it."""
     return toxicity.toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def token_alignment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document."""
+    files = map(tokenizer_path, (token_alignment.BYTE_TOKENIZER, token_alignment.PIECE_TOKENIZER))
+    return token_alignment.alignment_scores(_table(spark, data_dir, "documents"), *files)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of each embedding."""
+    return whitening.whitened_components(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest embeddings of every fiftieth one."""
+    return collision_search.nearest_neighbours(_table(spark, data_dir, "embeddings"))
