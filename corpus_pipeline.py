@@ -3,6 +3,10 @@
 The stages run in order.  Each result is written as Parquet to the shared
 workspace and read again as the next stage's documents, so a stage never
 recomputes an earlier one and a lost executor costs at most its own tasks.
+
+Null and empty texts have no words: the classifier judges them like any other
+text, they are no copies of anything, and what is left of them ends as a row
+without tokens.  Of repeated rows one stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,9 +37,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; items of a few words occur by chance and do not count."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontaminate.mark_leaks(docs, benchmark).where(F.size("result") == 0).select("row.*")
+    leaked = F.exists("result", lambda leak: leak["item_words"] >= decontaminate.MIN_WORDS)
+    return decontaminate.mark_leaks(docs, benchmark).where(~leaked).select("row.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
