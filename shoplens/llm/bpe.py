@@ -27,12 +27,13 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from shoplens.llm.rows import annotate
-from shoplens.llm.words import find_words, hash_words
+from shoplens.llm.words import Words, find_words, hash_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 LEAF = 4096
 AGREE = 4
 WORDS_AT_ONCE = 10_000
+REMEMBERED_BYTES = 48 << 20
 
 Token = tuple[int, int, int]  # id, first character, end
 
@@ -94,9 +95,12 @@ def encode_unsplit(tokenizer: Tokenizer, text: str, leaf: int = LEAF) -> list[in
 
 
 class Encoder:
-    """Encodes texts and keeps the tokens of the words it has met, up to a number of different words."""
+    """Encodes texts and keeps the tokens of the words it has met, up to a number of bytes.
 
-    def __init__(self, definition: str, leaf: int = LEAF, remembered: int = 2_000_000) -> None:
+    The words of one run of texts are always kept while it is encoded.
+    """
+
+    def __init__(self, definition: str, leaf: int = LEAF, remembered: int = REMEMBERED_BYTES) -> None:
         self.tokenizer = load(definition)
         # Without a decoder step, decoding puts a space between the tokens' own texts.
         plain = self.tokenizer.decoder is None
@@ -110,12 +114,8 @@ class Encoder:
         self.tokens = np.zeros(0, np.uint32)
 
     def _token_ids(self, words: list[str]) -> list[list[int]]:
-        ids = []
-        for k in range(0, len(words), WORDS_AT_ONCE):
-            part = words[k : k + WORDS_AT_ONCE]
-            short = iter(self.tokenizer.encode_batch_fast([word for word in part if len(word) <= self.leaf], add_special_tokens=False))
-            ids += [next(short).ids if len(word) <= self.leaf else encode_unsplit(self.tokenizer, word, self.leaf) for word in part]
-        return ids
+        short = iter(self.tokenizer.encode_batch_fast([word for word in words if len(word) <= self.leaf], add_special_tokens=False))
+        return [next(short).ids if len(word) <= self.leaf else encode_unsplit(self.tokenizer, word, self.leaf) for word in words]
 
     def _unknown(self, hashes: np.ndarray) -> np.ndarray:
         """Places of those of the ascending hashes that no known word has."""
@@ -124,15 +124,21 @@ class Encoder:
         inside[inside] = self.known[places[inside]] == hashes[inside]
         return np.flatnonzero(~inside)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        if len(self.known) + len(words) > self.remembered:
+    def _learn(self, hashes: np.ndarray, words: Words, chosen: np.ndarray) -> None:
+        """Encode the chosen words, whose ascending hashes are given, and remember their tokens."""
+        if sum(kept.nbytes for kept in (self.known, self.begins, self.sizes, self.tokens)) > self.remembered:
             self._forget()
-        ids = self._token_ids(words)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        sizes, tokens = [], [self.tokens]
+        for k in range(0, len(chosen), WORDS_AT_ONCE):
+            part = chosen[k : k + WORDS_AT_ONCE]
+            ids = self._token_ids([words.data[a:b].tobytes().decode() for a, b in zip(words.starts[part].tolist(), words.ends[part].tolist(), strict=True)])
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            tokens.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
+        sizes = np.concatenate(sizes)
         begins = len(self.tokens) + np.cumsum(sizes) - sizes
         places = np.searchsorted(self.known, hashes)
         self.known, self.begins, self.sizes = (np.insert(old, places, new) for old, new in ((self.known, hashes), (self.begins, begins), (self.sizes, sizes)))
-        self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
+        self.tokens = np.concatenate(tokens)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after another, and where each text's begin."""
@@ -144,8 +150,7 @@ class Encoder:
                 self._forget()
                 new = np.arange(len(different))
             if len(new):
-                where = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)
-                self._learn(different[new], [words.data[a:b].tobytes().decode() for a, b in where])
+                self._learn(different[new], words, first[new])
         places = np.searchsorted(self.known, different)[which]
         lengths = self.sizes[places]
         ends = np.concatenate([[0], np.cumsum(lengths)])

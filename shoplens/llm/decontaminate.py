@@ -6,7 +6,7 @@ piece more than the budget, at least one piece must appear unchanged
 verified with Myers' bit-parallel edit distance over words.
 
 Words are compared in lower case and without punctuation.  Items shorter than
-MIN_WORDS words say too little to prove a leak and are left out.
+MIN_WORDS words have no error budget: only exact copies of them are found.
 """
 
 from __future__ import annotations
@@ -65,6 +65,11 @@ def plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, hash_words(words)
 
 
+def error_budget(words: int, error_rate: float = ERROR_RATE) -> int:
+    """How many words of an item may differ."""
+    return int(error_rate * words) if words >= MIN_WORDS else 0
+
+
 class Index(NamedTuple):
     """Items by number, and their pieces by length: hashes (ascending), item, place in the item."""
 
@@ -73,13 +78,13 @@ class Index(NamedTuple):
     pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def build_index(ids: list[int], texts: pa.Array, error_rate: float = ERROR_RATE, min_words: int = MIN_WORDS) -> Index:
+def build_index(ids: list[int], texts: pa.Array, error_rate: float = ERROR_RATE) -> Index:
     words, hashes = plain_words(texts)
     items = [hashes[a:b].tolist() for a, b in zip(words.offsets, words.offsets[1:], strict=False)]
     pieces = defaultdict(list)
     for number, item in enumerate(items):
-        if len(item) >= min_words:
-            edges = np.linspace(0, len(item), int(error_rate * len(item)) + 2).astype(int)
+        if item:
+            edges = np.linspace(0, len(item), error_budget(len(item), error_rate) + 2).astype(int)
             for a, b in zip(edges, edges[1:], strict=False):
                 own = hashes[words.offsets[number] + a : words.offsets[number] + b]
                 pieces[b - a].append((hash_windows(own, np.array([0, b - a]), b - a)[0][0], number, a))
@@ -120,7 +125,7 @@ class Finder:
         best: dict[tuple[int, int], int] = {}
         for text, item, begin in sorted(self._hits(hashes, words.offsets)):
             pattern = self.index.words[item]
-            budget = int(self.error_rate * len(pattern))
+            budget = error_budget(len(pattern), self.error_rate)
             if best.get((text, item)) != 0:
                 low, high = max(words.offsets[text], begin - budget), min(words.offsets[text + 1], begin + len(pattern) + budget)
                 distance = best_distance(pattern, hashes[low:high].tolist())

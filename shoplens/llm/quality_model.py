@@ -56,22 +56,25 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SLOTS * WIDTH)
+    total = None
     for batch in batches:
         for value in batch.column(0):
-            total += np.frombuffer(value.as_buffer())
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+            part = np.frombuffer(value.as_buffer())
+            total = part if total is None else total + part
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """A vector for each word slot, from the neighbours of every word of the corpus.
 
-    Each task sends one table of fixed size; they are added up in two steps.
+    Each task sends one table of fixed size; fewer and fewer tasks add them up.
     """
-    partial = docs.select("text").mapInArrow(_neighbour_sums, "sums binary")
-    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (row,) = partial.repartition(groups).mapInArrow(_add_up, "sums binary").coalesce(1).mapInArrow(_add_up, "sums binary").collect()
-    sums = np.frombuffer(row["sums"]).reshape(SLOTS, WIDTH)
+    tables = docs.select("text").mapInArrow(_neighbour_sums, "sums binary")
+    for tasks in (int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16, 1):
+        tables = tables.repartition(tasks).mapInArrow(_add_up, "sums binary")
+    row = tables.first()
+    sums = np.frombuffer(row["sums"]).reshape(SLOTS, WIDTH) if row else np.zeros((SLOTS, WIDTH))
     lengths = np.linalg.norm(sums, axis=1, keepdims=True)
     return (sums / np.maximum(lengths, 1)).astype(np.float32)
 

@@ -26,7 +26,7 @@ from shoplens.llm.rows import annotate, number_rows
 from shoplens.llm.words import Words, find_words, hash_windows, hash_words, slices
 
 WINDOW = 35
-RUN_BYTES = 8 << 20
+RUN_BYTES, PIECE_BYTES = 8 << 20, 1 << 20
 BUCKET_WINDOWS = 1 << 20
 
 _PACKED = "bucket long, run long, hashes binary, places binary, numbers binary, offsets binary, repeated binary"
@@ -49,11 +49,25 @@ def _bucket_edges(count: int) -> np.ndarray:
     return np.array([(k << 64) // count for k in range(count)], np.uint64)
 
 
+def _windows(run: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all windows of a run of texts, the first word of each, and where each text's words begin.
+
+    Texts are hashed piece by piece, because their words take far more room than the hashes.
+    """
+    hashes, starts, offsets = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+    for piece in slices(iter([run]), PIECE_BYTES):
+        words, before = find_words(piece.column("text")), offsets[-1][-1]
+        own, first = hash_windows(hash_words(words), words.offsets, length)
+        hashes.append(own)
+        starts.append((first + before).astype(np.uint32))
+        offsets.append(words.offsets[1:] + before)
+    return tuple(map(np.concatenate, (hashes, starts, offsets)))
+
+
 def _pack(length: int, edges: np.ndarray, run_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, run_bytes):
-            words = find_words(part.column("text"))
-            hashes, starts = hash_windows(hash_words(words), words.offsets, length)
+            hashes, starts, offsets = _windows(part, length)
             if not len(hashes):
                 continue
             order = np.argsort(hashes)
@@ -63,6 +77,7 @@ def _pack(length: int, edges: np.ndarray, run_bytes: int) -> Callable[[Iterator[
             known = np.zeros(len(hashes), bool)
             known[order[repeated]] = True
             first = np.sort(order[np.append(True, ~again)])  # one window of each hash, in the order of the text
+            del order, ranked, again, repeated
             bucket = np.searchsorted(edges, hashes[first], "right") - 1
             by_bucket = np.argsort(bucket, kind="stable")
             first, bucket = first[by_bucket], bucket[by_bucket]
@@ -71,10 +86,10 @@ def _pack(length: int, edges: np.ndarray, run_bytes: int) -> Callable[[Iterator[
             rows = []
             for a, b in zip(cuts, cuts[1:], strict=False):
                 own = first[a:b]
-                steps = np.diff(starts[own].astype(np.uint32), prepend=np.uint32(0))
+                steps = np.diff(starts[own], prepend=np.uint32(0))
                 flags = np.packbits(known[own]).tobytes()
                 rows.append([int(bucket[a]), int(numbers[0]), _planes(hashes[own] - edges[bucket[a]]), _planes(steps) + flags, None, None, None])
-            rows[0][4:] = numbers.tobytes(), words.offsets.tobytes(), starts[known].astype(np.uint32).tobytes()
+            rows[0][4:] = numbers.tobytes(), offsets.tobytes(), starts[known].tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), [pa.int64()] * 2 + [pa.binary()] * 5, strict=True)], _PACKED.replace(" long", "").replace(" binary", "").split(", "))
 
     return pack

@@ -11,6 +11,7 @@ polynomial over the words' hashes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -139,8 +140,25 @@ def hash_windows(hashes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     return mix(found), starts
 
 
+_give_back = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Worker processes serve many tasks, and what one task has freed would
+    otherwise stay with its worker while others need it.
+    """
+    pa.default_memory_pool().release_unused()
+    if _give_back:
+        _give_back(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = 4 << 20, texts=lambda batch: batch.column("text")) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows whose texts have about size bytes together, at least one row each."""
+    """Cut record batches into runs of rows whose texts have about size bytes together, at least one row each.
+
+    Memory that the work on one run has freed is given back before the next.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -149,3 +167,4 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = 4 << 20, texts=lambda
         edges = [0, *(np.flatnonzero(np.diff(groups)) + 1), batch.num_rows]
         for begin, end in zip(edges, edges[1:], strict=False):
             yield batch.slice(begin, end - begin)
+            release_memory()

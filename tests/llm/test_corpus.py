@@ -199,6 +199,12 @@ def test_leaks_with_changed_words_are_found(spark, docs, nothing):
     assert decontaminate.benchmark_leaks(nothing, benchmark).count() == 0
 
 
+def test_short_items_are_found_as_exact_copies(spark):
+    texts = spark.createDataFrame([(0, "so what is the capital Of France? it is"), (1, "what is the capital of Spain"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "What is the capital of France"), (8, ""), (9, "?!")], "item_id long, text string")
+    assert [tuple(row) for row in decontaminate.benchmark_leaks(texts, items).collect()] == [(0, 7, 0, 6)]
+
+
 def test_bit_parallel_distance_equals_the_table():
     r = random.Random(1)
     for _ in range(300):
