@@ -59,3 +59,8 @@ def format_id(prefix: str, n: Column, width: int = 0) -> Column:
     """
     pattern = f"%s%0{width}d" if width else "%s%d"
     return F.format_string(pattern, F.lit(prefix), n.cast("long"))
+
+
+def percent_label(share: Column, decimals: int = 0) -> Column:
+    """A share as a percentage with so many decimals, rounded half to even (0.4747 -> '47.47%')."""
+    return F.concat(F.format_number(share.cast("double") * 100, decimals), F.lit("%"))

@@ -23,14 +23,17 @@ from shoplens.operators.ranking import min_rank, prefix_sums
 from shoplens.sources.workspace import materialize
 
 
-def rfm_base(lines: DataFrame) -> DataFrame:
-    """customer_id, last_order, frequency, monetary, recency (days to snapshot, >= 1)."""
+def rfm_base(lines: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
+    """customer_id, last_order, frequency, monetary, recency (days to snapshot, >= 1).
+
+    ``snapshot`` is the one-row ``snapshot_date`` of the lines, if it is known already.
+    """
     buyers = lines.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order"),
         F.countDistinct("order_id").alias("frequency"),
         money_sum("revenue").alias("monetary"),
     )
-    snap = F.broadcast(snapshot_date(lines))
+    snap = F.broadcast(snapshot or snapshot_date(lines))
     return buyers.crossJoin(snap).select(
         "customer_id",
         "last_order",
@@ -93,9 +96,9 @@ def with_segment(scored: DataFrame) -> DataFrame:
     )
 
 
-def rfm_segments(lines: DataFrame) -> DataFrame:
+def rfm_segments(lines: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
     """Per buyer: all measures, the three scores, their sum and the segment."""
-    return with_segment(rfm_scores(rfm_base(lines)))
+    return with_segment(rfm_scores(rfm_base(lines, snapshot)))
 
 
 def attach_profile(rfm: DataFrame, listed: DataFrame) -> DataFrame:

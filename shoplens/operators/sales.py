@@ -15,9 +15,9 @@ from shoplens.functions.dates import month_spine, month_start
 from shoplens.operators.orders import SUM_MONEY, money_sum
 
 
-def _dense_months(lines: DataFrame, monthly: DataFrame, fill: dict) -> DataFrame:
-    """Left-join a monthly result onto every month of the order-date span."""
-    bounds = lines.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
+def dense_months(dated: DataFrame, monthly: DataFrame, fill: dict, day: str = "order_date") -> DataFrame:
+    """Left-join a monthly result onto every month that the days of ``dated`` span."""
+    bounds = dated.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
     spine = month_spine(bounds)
     out = spine.join(monthly, "month", "left")
     for col, value in fill.items():
@@ -29,7 +29,7 @@ def monthly_revenue(lines: DataFrame) -> DataFrame:
     monthly = lines.groupBy(month_start(F.col("order_date")).alias("month")).agg(
         money_sum("revenue").alias("revenue")
     )
-    return _dense_months(lines, monthly, {"revenue": F.lit(0).cast(SUM_MONEY)}).select(
+    return dense_months(lines, monthly, {"revenue": F.lit(0).cast(SUM_MONEY)}).select(
         "month", F.col("revenue").cast(SUM_MONEY).alias("revenue")
     )
 
@@ -38,7 +38,7 @@ def monthly_orders(lines: DataFrame) -> DataFrame:
     monthly = lines.groupBy(month_start(F.col("order_date")).alias("month")).agg(
         F.count_distinct("order_id").alias("orders")
     )
-    return _dense_months(lines, monthly, {"orders": F.lit(0).cast("long")})
+    return dense_months(lines, monthly, {"orders": F.lit(0).cast("long")})
 
 
 def monthly_revenue_and_orders(lines: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def monthly_revenue_and_orders(lines: DataFrame) -> DataFrame:
     monthly = lines.groupBy(month_start(F.col("order_date")).alias("month")).agg(
         money_sum("revenue").alias("revenue"), F.count_distinct("order_id").alias("orders")
     )
-    return _dense_months(
+    return dense_months(
         lines,
         monthly,
         {"revenue": F.lit(0).cast(SUM_MONEY), "orders": F.lit(0).cast("long")},

@@ -24,12 +24,14 @@ from shoplens.operators import enrich as ops_enrich
 from shoplens.operators import evaluation as ev
 from shoplens.operators import rfm as ops_rfm
 from shoplens.operators import sales as ops_sales
+from shoplens.operators.cube import subtotals
+from shoplens.operators.orders import SUM_MONEY
 from shoplens.plans import ingest as plan_ingest
 from shoplens.plans import model as plan_model
 from shoplens.plans import segments as plan_segments
 from shoplens.plans.segments import RFM_BASE_CTE
 from shoplens.sources import ingest, reports, tables
-from shoplens.sources.workspace import run_dir
+from shoplens.sources.workspace import materialize, run_dir
 
 
 def _ordered(df: DataFrame, pos: str, *values: str) -> list[Column]:
@@ -44,9 +46,8 @@ def _ordered(df: DataFrame, pos: str, *values: str) -> list[Column]:
 
 # ---- sections -------------------------------------------------------------------------------
 
-def kpi_section_of(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
-    k = ops_sales.kpis(lines, shoppers)
-    return k.select(
+def _rounded_kpis(kpis: DataFrame) -> DataFrame:
+    return kpis.select(
         round_half_even(F.col("total_revenue").cast("double"), 2).alias("total_revenue"),
         "total_orders",
         "total_customers",
@@ -54,9 +55,12 @@ def kpi_section_of(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
     )
 
 
-def monthly_section_of(lines: DataFrame) -> DataFrame:
-    m = ops_sales.monthly_revenue_and_orders(lines)
-    return m.select(
+def kpi_section_of(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
+    return _rounded_kpis(ops_sales.kpis(lines, shoppers))
+
+
+def _rounded_months(monthly: DataFrame) -> DataFrame:
+    return monthly.select(
         "month",
         month_label(F.col("month")).alias("label"),
         round_half_even(F.col("revenue").cast("double"), 0).alias("revenue"),
@@ -64,17 +68,25 @@ def monthly_section_of(lines: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
+def monthly_section_of(lines: DataFrame) -> DataFrame:
+    return _rounded_months(ops_sales.monthly_revenue_and_orders(lines))
+
+
 def ranked_sections_of(lines: DataFrame) -> DataFrame:
+    return _ranked(ops_sales.category_revenue(lines), ops_sales.category_margin(lines), ops_sales.region_revenue(lines))
+
+
+def _ranked(category_revenue: DataFrame, category_margin: DataFrame, region_revenue: DataFrame) -> DataFrame:
     parts = [
-        ops_sales.category_revenue(lines).select(
+        category_revenue.select(
             F.lit("category_revenue").alias("section"), F.col("category").alias("label"),
             F.col("revenue").cast("decimal(38,4)").alias("_exact"),
         ),
-        ops_sales.category_margin(lines).select(
+        category_margin.select(
             F.lit("category_margin").alias("section"), F.col("category").alias("label"),
             F.col("margin_amount").cast("decimal(38,4)").alias("_exact"),
         ),
-        ops_sales.region_revenue(lines).select(
+        region_revenue.select(
             F.lit("region_revenue").alias("section"), F.col("region").alias("label"),
             F.col("revenue").cast("decimal(38,4)").alias("_exact"),
         ),
@@ -109,20 +121,38 @@ def _series(ranked: DataFrame, section: str) -> DataFrame:
     )
 
 
+def _kpis(total: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Headline figures from the total of all lines, which is missing if there are none."""
+    people = shoppers.agg(F.count_distinct("customer_id").alias("total_customers"))
+    revenue, orders = (F.coalesce(name, F.lit(0)) for name in ("revenue", "orders"))
+    return people.join(total, F.lit(True), "left").select(
+        revenue.cast(SUM_MONEY).alias("total_revenue"), orders.cast("long").alias("total_orders"), "total_customers",
+        F.try_divide(revenue.cast("double"), orders.cast("double")).alias("avg_order_value"),
+    )
+
+
 def sales_report_of(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """The one-row sales report: KPIs, monthly series, rankings, segments, retention grid."""
+    """The one-row sales report: KPIs, monthly series, rankings, segments, retention grid.
+
+    All sales sections come from one stored table of subtotals.
+    """
     listed = ops_cohorts.listed_shoppers(shoppers)
-    kpi = kpi_section_of(lines, shoppers).select(F.struct("*").alias("kpis"))
-    monthly = monthly_section_of(lines)
+    sums = materialize(subtotals(lines, [["month"], ["category"], ["region"], []]))
+    total, months, categories, regions = (sums.where(F.col("level") == level) for level in ("total", "month", "category", "region"))
+    kpi = _rounded_kpis(_kpis(total, shoppers)).select(F.struct("*").alias("kpis"))
+    fill = {"revenue": F.lit(0).cast(SUM_MONEY), "orders": F.lit(0).cast("long")}
+    monthly = _rounded_months(ops_sales.dense_months(months, months.select("month", "revenue", "orders"), fill, "month"))
     mrev = monthly.agg(*_ordered(monthly, "month", "label", "revenue")).select(
         F.struct(F.col("label").alias("labels"), F.col("revenue").alias("values")).alias("monthly_revenue")
     )
     mord = monthly.agg(*_ordered(monthly, "month", "label", "orders")).select(
         F.struct(F.col("label").alias("labels"), F.col("orders").alias("values")).alias("monthly_orders")
     )
-    ranked = ranked_sections_of(lines)
+    categories, regions = categories.where("category is not null"), regions.where("region is not null")
+    ranked = _ranked(categories, categories.withColumnRenamed("margin", "margin_amount"), regions)
     sections = [_series(ranked, s) for s in ("category_revenue", "category_margin", "region_revenue")]
-    seg = segment_section_of(ops_rfm.rfm_segments(lines))
+    snapshot = sums.agg(F.date_add(F.max("last_order"), 1).alias("snapshot_date"))
+    seg = segment_section_of(ops_rfm.rfm_segments(lines, snapshot))
     segs = seg.agg(
         *_ordered(seg, "position", "segment", "customers", "avg_monetary", "avg_frequency", "avg_recency")
     ).select(
@@ -131,7 +161,7 @@ def sales_report_of(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
         ).alias("rfm_segments")
     )
     view = ops_cohorts.retention_view(
-        ops_cohorts.cohort_retention(ops_cohorts.cohort_activity(lines, listed))
+        ops_cohorts.cohort_retention(materialize(ops_cohorts.cohort_activity(lines, listed)))
     )
     cohort = ops_cohorts.cohort_section(view).select(F.struct("*").alias("cohort_retention"))
     out = kpi

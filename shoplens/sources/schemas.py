@@ -55,9 +55,27 @@ RISK_SCORES = T.StructType(
     ]
 )
 
+# A second shop's sales as its system exports them: most values are text.
+SHOP_EXPORT = T.StructType(
+    [
+        T.StructField("row_no", T.LongType()),
+        T.StructField("invoice_no", T.LongType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("client_no", T.LongType()),
+        T.StructField("sold_on", T.StringType()),
+        T.StructField("store_region", T.StringType()),
+        T.StructField("product_group", T.StringType()),
+        T.StructField("list_price", T.StringType()),
+        T.StructField("units", T.StringType()),
+        T.StructField("rebate", T.StringType()),
+        T.StructField("exported_at", T.TimestampType()),
+    ]
+)
+
 TABLES = {
     "shoppers": SHOPPERS,
     "order_lines": ORDER_LINES,
     "category_terms": CATEGORY_TERMS,
     "risk_scores": RISK_SCORES,
+    "shop_export": SHOP_EXPORT,
 }

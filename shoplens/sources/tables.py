@@ -75,3 +75,7 @@ def category_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "risk_scores")
+
+
+def shop_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "shop_export")

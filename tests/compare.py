@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["shoppers", "order_lines", "category_terms", "risk_scores"]
+TABLES = ["shoppers", "order_lines", "category_terms", "risk_scores", "shop_export"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
