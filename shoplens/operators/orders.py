@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SUM_MONEY = "decimal(28,2)"
 
 
-def money_sum(col: str = "revenue") -> Column:
+def money_sum(col: str | Column = "revenue") -> Column:
     """Exact sum of the non-null values; 0 when there are none."""
     return F.coalesce(F.sum(col), F.lit(0).cast(SUM_MONEY)).cast(SUM_MONEY)
 

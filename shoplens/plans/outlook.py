@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import cube, daily_buyers, forecast, summary
+from shoplens.operators import baskets, cube, daily_buyers, forecast, summary, value
 from shoplens.sources import tables
 from shoplens.sources.workspace import run_dir
 
@@ -26,6 +26,16 @@ def rolling_active_buyers(spark: SparkSession, data_dir: str, days: int = 90, pa
     return daily_buyers.rolling_active_buyers(daily_buyers.stored_summaries(spark, path), days)
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each buyer will spend in the next 90 days, with a back-test on the last 90."""
+    return value.customer_value_forecast(tables.order_lines(spark, data_dir))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of categories that orders hold together, for cross-selling."""
+    return baskets.bought_together(tables.order_lines(spark, data_dir))
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven lines of text about the data: size, span, revenue, churn rate."""
     return summary.run_summary(tables.order_lines(spark, data_dir), tables.shoppers(spark, data_dir))
@@ -38,6 +48,13 @@ SELECT CASE grouping(month, category, region) WHEN 0 THEN 'month+category+region
        month, category, region, coalesce(sum(revenue), 0) AS revenue, coalesce(sum(revenue * margin_pct), 0) AS margin, count(*) AS lines,
        count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS buyers
 FROM kept GROUP BY CUBE (month, category, region)"""
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, lower(trim(category)) AS category FROM order_lines WHERE category IS NOT NULL),
+sizes AS (SELECT category, count(*) AS n FROM held GROUP BY ALL)
+SELECT a.category, b.category AS other_category, count(*) AS orders_both, count(*) / any_value(x.n) AS confidence,
+       count(*) / any_value(x.n) / (any_value(y.n) / (SELECT count(DISTINCT order_id) FROM held)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.category != b.category JOIN sizes x ON x.category = a.category JOIN sizes y ON y.category = b.category
+GROUP BY a.category, b.category"""
 RUN_SUMMARY_SQL = """
 WITH sales AS (SELECT count(*) AS n, count(DISTINCT order_id) AS orders, coalesce(sum(revenue), 0) AS revenue, min(order_date) AS a, max(order_date) AS b FROM order_lines),
 people AS (SELECT DISTINCT customer_id, signup_date FROM shoppers),

@@ -17,6 +17,7 @@ CASES = [
     ("repair_order_lines", intake.repair_order_lines, intake.REPAIR_ORDER_LINES_SQL),
     ("input_checks", intake.input_checks, intake.INPUT_CHECKS_SQL),
     ("revenue_cube", outlook.revenue_cube, outlook.REVENUE_CUBE_SQL),
+    ("bought_together", outlook.bought_together, outlook.BOUGHT_TOGETHER_SQL),
     ("run_summary", outlook.run_summary, outlook.RUN_SUMMARY_SQL),
 ]
 
@@ -111,3 +112,46 @@ def test_sales_report_holds_the_values_of_its_sections(spark, data_root, folder)
     assert report["rfm_segments"]["labels"] == [row["segment"] for row in segments]
     assert report["rfm_segments"]["avg_monetary"] == [row["avg_monetary"] for row in segments]
     assert report["cohort_retention"].asDict() == cohorts.cohort_section(spark, data).first().asDict()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_value_forecast_keeps_its_laws(spark, data_root, folder):
+    data = str(data_root / folder)
+    rows = outlook.customer_value_forecast(spark, data).collect()
+    tested = [row for row in rows if row["held_out"]]
+    (sums,) = duckdb.execute(f"""
+        WITH o AS (SELECT *, order_date > (SELECT max(order_date) - 90 FROM read_parquet('{data}/order_lines.parquet')) AS late FROM read_parquet('{data}/order_lines.parquet'))
+        SELECT count(DISTINCT customer_id), count(DISTINCT customer_id) FILTER (NOT late), sum(revenue), sum(revenue) FILTER (NOT late) FROM o""").fetchall()
+    assert (len(rows) - len(tested), len(tested)) == sums[:2]
+    assert (sum(r["past_spend"] for r in rows if not r["held_out"]), sum(r["past_spend"] for r in tested)) == sums[2:]
+    assert all(r["forecast"] >= 0 for r in rows) and all(r["actual"] is None for r in rows if not r["held_out"])
+    actual = float(sum(r["actual"] for r in tested))
+    assert abs(sum(r["forecast"] for r in tested) - actual) <= 0.25 * actual
+    best = lambda key: sum(float(r["actual"]) for r in sorted(tested, key=lambda r: -r[key])[: len(tested) // 10])
+    assert best("forecast") >= 0.95 * best("past_spend")
+
+
+def test_churn_reasons_add_up_to_the_score(spark, data_root):
+    from shoplens.plans import model
+
+    data = str(data_root / "odd")
+    rows, scores = model.churn_reasons(spark, data).collect(), {r["customer_id"]: r["probability"] for r in model.churn_scores_all(spark, data).collect()}
+    sums = dict.fromkeys(scores, 0.0)
+    for row in rows:
+        sums[row["customer_id"]] += row["contribution"]
+        assert row["probability"] == scores[row["customer_id"]]
+    assert len(rows) == 7 * len(scores)
+    assert all(abs(sums[k] - (scores[k] - rows[0]["base"])) < 1e-6 for k in scores)
+
+
+def test_the_best_churn_model_is_published(spark, data_root, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from shoplens.plans import model
+    from shoplens.sources import publish
+
+    rows = model.churn_model_choice(spark, str(data_root / "odd"), str(tmp_path)).collect()
+    assert [row["model"] for row in rows] == ["random forest", "boosted trees", "logistic regression"]
+    (chosen,) = [row for row in rows if row["chosen"]]
+    assert chosen["validation_auc"] == max(row["validation_auc"] for row in rows) and chosen["test_auc"] >= 0.7
+    assert PipelineModel.load(publish.newest(spark, publish.place(spark, "churn_model", str(tmp_path)))).stages
