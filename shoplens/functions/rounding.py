@@ -17,12 +17,3 @@ def round_half_even(x: Column, dp: int = 0) -> Column:
     """Round a double half to even on the scaled binary value."""
     scale = float(10**dp)
     return F.rint(x.cast("double") * F.lit(scale)) / F.lit(scale)
-
-
-def round_half_up_decimal(x: Column, dp: int = 2) -> Column:
-    """Round an exact decimal half up (Spark's ``round`` on decimals)."""
-    return F.round(x, dp)
-
-
-def to_double(x: Column) -> Column:
-    return x.cast("double")

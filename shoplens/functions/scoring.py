@@ -16,16 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Segment names and their rules, first match wins (R, F, M are 1-5 scores).
-SEGMENT_RULES = [
-    ("Champions", "R >= 4 and F >= 4 and M >= 4"),
-    ("Loyal Customers", "R >= 3 and F >= 3"),
-    ("New / Promising", "R >= 4 and F <= 2"),
-    ("At Risk", "R <= 2 and F >= 3"),
-    ("Lost", "R <= 2 and F <= 2 and M <= 2"),
-]
+# Segment names and their rules, first match wins (r, f, m are 1-5 scores).
+SEGMENT_RULES = {
+    "Champions": lambda r, f, m: (r >= 4) & (f >= 4) & (m >= 4),
+    "Loyal Customers": lambda r, f, m: (r >= 3) & (f >= 3),
+    "New / Promising": lambda r, f, m: (r >= 4) & (f <= 2),
+    "At Risk": lambda r, f, m: (r <= 2) & (f >= 3),
+    "Lost": lambda r, f, m: (r <= 2) & (f <= 2) & (m <= 2),
+}
 OTHER_SEGMENT = "Needs Attention"
-SEGMENTS = [name for name, _ in SEGMENT_RULES] + [OTHER_SEGMENT]
+SEGMENTS = [*SEGMENT_RULES, OTHER_SEGMENT]
 
 
 def quantile_bucket(rank: Column, n: Column, q: int = 5) -> Column:
@@ -42,15 +42,5 @@ def quantile_bucket(rank: Column, n: Column, q: int = 5) -> Column:
 
 def segment_of(r: Column, f: Column, m: Column) -> Column:
     """Segment name of a score triple by the fixed rules, first match wins."""
-    conditions = {
-        "Champions": (r >= 4) & (f >= 4) & (m >= 4),
-        "Loyal Customers": (r >= 3) & (f >= 3),
-        "New / Promising": (r >= 4) & (f <= 2),
-        "At Risk": (r <= 2) & (f >= 3),
-        "Lost": (r <= 2) & (f <= 2) & (m <= 2),
-    }
-    expr = None
-    for name, _ in SEGMENT_RULES:
-        cond = conditions[name]
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit(OTHER_SEGMENT))
+    matches = [F.when(rule(r, f, m), F.lit(name)) for name, rule in SEGMENT_RULES.items()]
+    return F.coalesce(*matches, F.lit(OTHER_SEGMENT))
