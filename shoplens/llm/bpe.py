@@ -1,13 +1,13 @@
 """Byte-pair encoding of whole texts with a stored tokenizer, and decoding.
 
-White space always ends a token here, so a text is first cut there for free
-and each different word of a run of texts is encoded once.  A stretch that has
-no white space and is long (minified code, base64, scripts written without
-spaces) is encoded by tree concatenation: its halves, quarters and so on are
-encoded side by side, then each join is mended by encoding a window around it,
-which grows until it repeats tokens that both sides already have.  Adjacent
-tokens decide locally whether an encoding is the right one, so tokens beyond
-the repeated ones stand.
+A text of more than LEAF characters is encoded by tree concatenation: its
+halves, quarters and so on are encoded side by side, wherever the cuts fall,
+then each join is mended by encoding a window around it, which grows until it
+repeats tokens that both sides already have.  Adjacent tokens decide locally
+whether an encoding is the right one, so tokens beyond the repeated ones stand.
+
+White space always ends a token here, so shorter texts are cut there and each
+different word of a run of texts is encoded once.
 """
 
 from __future__ import annotations
@@ -30,13 +30,12 @@ from shoplens.llm.rows import annotate
 from shoplens.llm.words import Words, find_words, hash_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-LEAF = 4096
+LEAF = 16_384
 AGREE = 4
+LEAVES_AT_ONCE = 16
 WORDS_AT_ONCE = 10_000
 REMEMBERED_BYTES = 48 << 20
 
-Token = tuple[int, int, int]  # id, first character, end
-
 
 @lru_cache(maxsize=2)
 def load(definition: str) -> Tokenizer:
@@ -47,13 +46,20 @@ def load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str], starts: list[int]) -> list[list[Token]]:
-    found = tokenizer.encode_batch(texts, add_special_tokens=False)
-    return [[(i, begin + at, end + at) for i, (begin, end) in zip(x.ids, x.offsets, strict=True)] for x, at in zip(found, starts, strict=True)]
+def _encode(tokenizer: Tokenizer, texts: list[str], starts: list[int]) -> list[np.ndarray]:
+    """For each text one row per token: id, first character and end, counted from the text's start."""
+    parts = []
+    for k in range(0, len(texts), LEAVES_AT_ONCE):
+        found = tokenizer.encode_batch(texts[k : k + LEAVES_AT_ONCE], add_special_tokens=False)
+        for x, at in zip(found, starts[k : k + LEAVES_AT_ONCE], strict=True):
+            spans = np.fromiter(chain.from_iterable(x.offsets), np.int64, 2 * len(x)).reshape(-1, 2) + at
+            parts.append(np.column_stack([np.array(x.ids, np.int64), spans]))
+    return parts
 
 
-def _repeated(side: list[Token], window: list[Token], *, last: bool) -> tuple[int, int] | None:
+def _repeated(side: np.ndarray, window: np.ndarray, *, last: bool) -> tuple[int, int] | None:
     """Where side and window hold the same AGREE tokens: the last such place or the first."""
+    side, window = [tuple(token) for token in side.tolist()], [tuple(token) for token in window.tolist()]
     places = {token: k for k, token in enumerate(side)}
     order = range(len(window) - AGREE + 1)
     for k in reversed(order) if last else order:
@@ -63,27 +69,28 @@ def _repeated(side: list[Token], window: list[Token], *, last: bool) -> tuple[in
     return None
 
 
-def _join(tokenizer: Tokenizer, text: str, left: list[Token], right: list[Token], begin: int, middle: int, end: int) -> list[Token]:
+def _join(tokenizer: Tokenizer, text: str, left: np.ndarray, right: np.ndarray, begin: int, middle: int, end: int) -> np.ndarray:
     """The encoding of text[begin:end] from those of its halves."""
     reach = 64
     while True:
         low, high = max(begin, middle - reach), min(end, middle + reach)
+        first = 0
         if low > begin:  # start where a token starts
-            low = max((token[1] for token in left[-2 * reach :] if token[1] <= low), default=begin)
+            first = max(int(np.searchsorted(left[:, 1], low, "right")) - 1, 0)
+            low = int(left[first, 1]) if len(left) and left[first, 1] <= low else begin
         (window,) = _encode(tokenizer, [text[low:high]], [low])
-        near = [k for k, token in enumerate(left) if token[1] >= low] if low > begin else []
-        before = _repeated(left[near[0] :], window, last=False) if near else None
+        before = _repeated(left[first:], window, last=False) if low > begin else None
         after = _repeated(right[: 4 * reach], window, last=True) if high < end else None
         if (low == begin or before) and (high == end or after):
-            kept, first = (left[: near[0] + before[0]], before[1]) if low > begin else ([], 0)
-            rest, last = (right[after[0] :], after[1]) if high < end else ([], len(window))
-            if first <= last:
-                return kept + window[first:last] + rest
+            kept, start = (left[: first + before[0]], before[1]) if low > begin else (left[:0], 0)
+            rest, stop = (right[after[0] :], after[1]) if high < end else (right[:0], len(window))
+            if start <= stop:
+                return np.concatenate([kept, window[start:stop], rest])
         reach *= 2
 
 
-def encode_unsplit(tokenizer: Tokenizer, text: str, leaf: int = LEAF) -> list[int]:
-    """Token ids of one stretch of text without white space, by tree concatenation."""
+def encode_long(tokenizer: Tokenizer, text: str, leaf: int = LEAF) -> np.ndarray:
+    """Token ids of a text of any length, by tree concatenation."""
     edges = [0, len(text)]
     while max(b - a for a, b in zip(edges, edges[1:], strict=False)) > leaf:
         edges = sorted({*edges, *((a + b) // 2 for a, b in zip(edges, edges[1:], strict=False))})
@@ -91,7 +98,7 @@ def encode_unsplit(tokenizer: Tokenizer, text: str, leaf: int = LEAF) -> list[in
     while len(parts) > 1:
         parts = [_join(tokenizer, text, parts[k], parts[k + 1], edges[k], edges[k + 1], edges[k + 2]) for k in range(0, len(parts), 2)]
         edges = edges[::2]
-    return [token[0] for token in parts[0]]
+    return parts[0][:, 0].astype(np.uint32)
 
 
 class Encoder:
@@ -114,8 +121,7 @@ class Encoder:
         self.tokens = np.zeros(0, np.uint32)
 
     def _token_ids(self, words: list[str]) -> list[list[int]]:
-        short = iter(self.tokenizer.encode_batch_fast([word for word in words if len(word) <= self.leaf], add_special_tokens=False))
-        return [next(short).ids if len(word) <= self.leaf else encode_unsplit(self.tokenizer, word, self.leaf) for word in words]
+        return [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _unknown(self, hashes: np.ndarray) -> np.ndarray:
         """Places of those of the ascending hashes that no known word has."""
@@ -142,6 +148,17 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, one after another, and where each text's begin."""
+        long = np.flatnonzero(pc.fill_null(pc.greater(pc.utf8_length(texts), self.leaf), False))
+        if not len(long):
+            return self._encode_short(texts)
+        place = np.arange(len(texts))
+        ids, offsets = self._encode_short(texts.take(pa.array(place, mask=np.isin(place, long))))
+        parts = [ids[a:b] for a, b in zip(offsets, offsets[1:], strict=False)]
+        for k in long.tolist():
+            parts[k] = encode_long(self.tokenizer, texts[k].as_py(), self.leaf)
+        return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(part) for part in parts])])
+
+    def _encode_short(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = find_words(texts)
         different, first, which = np.unique(hash_words(words), return_index=True, return_inverse=True)
         for again in (False, True):  # learning may forget older words, which are then learnt again

@@ -6,9 +6,11 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -178,9 +180,26 @@ def test_encoding_equals_the_library(docs):
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert r.ids == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
     r = random.Random(5)
-    for letters in ("abcdefghijklmnopqrstuvwxyz", "aA", "the'sre'll", "éàüß漢字", "0123ab", "a!?.b", "a"):
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "aA", "the'sre'll", "éàüß漢字", "0123ab", "a!?.b", "a", "ab \n' s", ["<|endoftext|>", "a", "\u0301", " "]):
         text = "".join(r.choice(letters) for _ in range(3000))
-        assert bpe.encode_unsplit(library, text, leaf=16) == library.encode(text, add_special_tokens=False).ids
+        assert bpe.encode_long(library, text, leaf=16).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_long_documents_are_encoded_in_halves(data_root, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
+    library, encoder = Tokenizer.from_file(path), bpe.Encoder(Path(path).read_text(encoding="utf-8"))
+    joins, join = [], bpe._join
+    monkeypatch.setattr(bpe, "_join", lambda *arguments: joins.append(1) or join(*arguments))
+    texts = pq.read_table(data_root / "sf0.01" / "documents.parquet", columns=["text"])["text"].combine_chunks()
+    ids, offsets = encoder.encode(texts[1:])
+    for k, text in enumerate(texts[1:].to_pylist()):
+        assert ids[offsets[k] : offsets[k + 1]].tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert joins
+
+
+def test_encoding_an_empty_table(nothing):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
+    assert bpe.encode(nothing, path).count() == bpe.token_digests(nothing, path).count() == 0
 
 
 def test_leaks_with_changed_words_are_found(spark, docs, nothing):
