@@ -221,7 +221,8 @@ def _components(numbered: DataFrame, shingle: int, percent: int) -> DataFrame:
 def _decisions(numbered: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """number, key, n_shingles, component_id and kept from rows of number, key and text."""
     found = _components(numbered, shingle, round(100 * similarity)).join(numbered.select("number", "key"), "number")
-    first = found.groupBy("component").agg(F.min(F.struct(F.col("key").isNull(), "key", "number")).alias("first"))
+    # Stored, because Spark splits a large component only in a join without an aggregate beside it.
+    first = _stored(found.groupBy("component").agg(F.min(F.struct(F.col("key").isNull().alias("none"), "key", "number")).alias("first")), "near-duplicates")
     return found.join(first, "component").select(
         "number", "key", "n_shingles", F.col("first.key").alias("component_id"), (F.col("number") == F.col("first.number")).alias("kept")
     )
