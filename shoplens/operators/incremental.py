@@ -5,7 +5,8 @@ distinct orders, spend) and the seen orders (order_id, customer_id).  New
 lines are merged by computing per-buyer deltas - the latest date, the
 spend, and the number of orders no earlier line belonged to - and folding
 them into the base: buyers present are updated, new buyers inserted.  An
-order whose lines arrive on both sides of a merge counts once.
+order whose lines arrive on both sides of a merge counts once.  The seen
+orders only grow by the new ones; a merge does not write the others again.
 """
 
 from __future__ import annotations
@@ -53,8 +54,8 @@ def build_base(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def upsert(base: DataFrame, seen: DataFrame, new_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge ``new_lines`` into the stored base; returns the new (base, seen orders)."""
+    """Merge ``new_lines`` into the stored base; returns the new base and the orders to add to the seen ones."""
     # Frequency counts distinct orders per buyer, so "seen" is per (order, buyer).
     fresh = seen_orders(new_lines).join(seen, ["order_id", "customer_id"], "left_anti")
     merged = combine_buyer_rows(base.unionByName(buyer_deltas(new_lines, fresh)))
-    return merged, seen.unionByName(fresh)
+    return merged, fresh

@@ -33,12 +33,12 @@ def rfm_incremental_upsert(spark: SparkSession, data_dir: str, split_time: dt.da
     cut = F.lit(t).cast("timestamp")
     base, seen = ops.build_base(lines.where(F.col("ingested_at") < cut))
     base.write.mode(NEW_ONLY).parquet(f"{out}/base/v0")
-    seen.write.mode(NEW_ONLY).parquet(f"{out}/seen/v0")
+    seen.write.mode(NEW_ONLY).parquet(f"{out}/seen/merge=0")
     stored_base = spark.read.parquet(f"{out}/base/v0")
-    stored_seen = spark.read.parquet(f"{out}/seen/v0")
-    new_base, new_seen = ops.upsert(stored_base, stored_seen, lines.where(F.col("ingested_at") >= cut))
+    stored_seen = spark.read.parquet(f"{out}/seen")
+    new_base, new_orders = ops.upsert(stored_base, stored_seen, lines.where(F.col("ingested_at") >= cut))
     new_base.write.mode(NEW_ONLY).parquet(f"{out}/base/v1")
-    new_seen.write.mode(NEW_ONLY).parquet(f"{out}/seen/v1")
+    new_orders.write.mode(NEW_ONLY).parquet(f"{out}/seen/merge=1")
     return spark.read.parquet(f"{out}/base/v1").select("customer_id", "last_order", "frequency", "monetary")
 
 

@@ -34,9 +34,9 @@ def start_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
     return queries
 
 
-def ingest_available(spark: SparkSession, landing_dir: str, out_dir: str) -> None:
+def ingest_available(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1) -> None:
     """Ingest every file landed so far, resuming from saved progress."""
-    run_until_caught_up(start_ingest(spark, landing_dir, out_dir))
+    run_until_caught_up(start_ingest(spark, landing_dir, out_dir, files_per_batch))
 
 
 def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -69,7 +69,9 @@ def test_ingest_writes_each_line_once_across_restarts(spark, feed):
     assert stream_ingest.quarantined_lines(spark, out).count() == 1
 
 
-def test_running_buyer_totals_equal_batch_values(spark, feed):
+@pytest.mark.parametrize("fold_every", [100, 2])
+def test_running_buyer_totals_equal_batch_values(spark, feed, monkeypatch, fold_every):
+    monkeypatch.setattr(totals, "FOLD_EVERY", fold_every)
     landing, out, deliver, all_lines = feed
     deliver(0)
     totals.run(totals.start_rfm_base(spark, landing, out))
@@ -105,7 +107,8 @@ def test_upsert_counts_an_order_split_across_the_merge_once(spark, feed):
     _, _, _, all_lines = feed
     cut = dt.datetime(2024, 3, 1)
     base, seen = incremental.build_base(all_lines.where(all_lines.ingested_at < cut))
-    merged, _ = incremental.upsert(base, seen, all_lines.where(all_lines.ingested_at >= cut))
+    merged, new_orders = incremental.upsert(base, seen, all_lines.where(all_lines.ingested_at >= cut))
+    assert [tuple(r) for r in new_orders.collect()] == [("O4", "C3")]
     expected = incremental.build_base(all_lines)[0]
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
 
