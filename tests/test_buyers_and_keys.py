@@ -65,3 +65,8 @@ def test_the_state_of_files_changes_with_them(spark, tmp_path):
     assert before == model._file_state(spark.read.parquet(folder))
     spark.range(4).write.mode("append").parquet(folder)
     assert before != model._file_state(spark.read.parquet(folder))
+
+
+def test_more_training_rows_make_more_partitions_not_larger_ones():
+    assert model.training_partitions(100) == 16
+    assert 3_000_000 / model.training_partitions(3_000_000) <= 25_000
