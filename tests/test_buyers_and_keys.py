@@ -70,3 +70,12 @@ def test_the_state_of_files_changes_with_them(spark, tmp_path):
 def test_more_training_rows_make_more_partitions_not_larger_ones():
     assert model.training_partitions(100) == 16
     assert 3_000_000 / model.training_partitions(3_000_000) <= 25_000
+
+
+def test_similar_buyers_are_stored_side_by_side(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(model, "_FITS", {})
+    monkeypatch.setattr(model, "fit", lambda prepared: None)
+    rows = model.churn_fit(spark, sf0001).data.select(F.spark_partition_id(), *model.SIMILAR_FIRST).collect()
+    parts = {row[0]: [tuple(r)[1:] for r in rows if r[0] == row[0]] for row in rows}
+    assert max(map(len, parts.values())) > 1
+    assert all(part == sorted(part) for part in parts.values())
